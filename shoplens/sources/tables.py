@@ -30,6 +30,9 @@ EVENT_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Envelope columns in the order a topic reader delivers them.
+ENVELOPE_ORDER = ["key", "value", "topic", "partition", "offset", "timestamp"]
+
 PAYLOAD_FIELDS = ("event_name", "user_id", "product_id", "location", "order_status", "amount")
 
 PAYLOAD_SCHEMA = T.StructType(

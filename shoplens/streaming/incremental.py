@@ -1,0 +1,185 @@
+"""Incremental metrics over micro-batches, exact under per-partition lateness.
+
+Spark's built-in watermark is one number per query, advanced between
+micro-batches.  The shop's lateness rule is finer: a record is late when its
+window end is at or before *its topic partition's* stream time (the greatest
+event time of the metric's input so far in that partition, in offset order)
+minus the grace.  The runner here applies that rule exactly, with the same
+batch operators used for history, inside ``foreachBatch``:
+
+1. Drop redelivered copies: within the batch by record identity, and across
+   batches because each partition arrives in offset order, so an offset at or
+   below the partition's committed maximum was already seen.
+2. Compute each record's stream time: the staged running maximum of the batch
+   (:func:`shoplens.operators.changelog.stream_time`) combined with the
+   partition's stream time carried from the previous batch.
+3. Stage the kept records (or their partial aggregate) in an append-only
+   :class:`~shoplens.streaming.store.BatchTable`.
+4. Recompute the metric for the keys this batch touched and publish their new
+   values; the published table, read latest-per-key, is the metric.
+5. Record the per-partition progress (max offset, stream time, max event
+   time) as the next batch's carried state.
+
+The carried state has one row per topic partition, so it is broadcast by
+design.  Every write is tagged with the batch id and attempt, so a replayed
+batch supersedes its earlier attempt and totals never double.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.functions.windows import duration_micros
+from shoplens.operators.changelog import accepted_by_window, stream_time
+from shoplens.streaming.store import BatchTable, new_attempt
+
+RECORD_KEY = ["src_partition", "src_offset"]
+
+
+@dataclass
+class MetricSpec:
+    """How one metric consumes typed records.
+
+    ``select_input`` picks the metric's input (keeping ``src_partition``,
+    ``src_offset`` and ``ts``); ``window``/``grace`` define lateness (``None``
+    for none); ``stage`` turns kept rows into stored rows; ``publish`` turns
+    (this batch's staged rows, all staged rows, new progress, previous
+    progress) into published rows, or is ``None`` when the staged rows are
+    the result.
+    """
+
+    name: str
+    select_input: Callable[[DataFrame], DataFrame]
+    stage: Callable[[DataFrame], DataFrame]
+    publish: Callable[[DataFrame, DataFrame, DataFrame, DataFrame | None], DataFrame] | None
+    key: list[str]
+    window: str | None = None
+    grace: str | int | None = None
+    append_only: bool = False
+    extra: dict = field(default_factory=dict)
+
+
+class IncrementalMetric:
+    """Runs a :class:`MetricSpec` batch by batch, keeping its tables under ``root``."""
+
+    def __init__(self, spec: MetricSpec, root: str):
+        self.spec = spec
+        self.root = root
+        self.progress = BatchTable(os.path.join(root, "progress"))
+        self.staged = BatchTable(os.path.join(root, "staged"))
+        self.output = BatchTable(os.path.join(root, "output"))
+
+    def process(self, records: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch of typed records (columns of ``shop_events``)."""
+        spark = records.sparkSession
+        attempt = new_attempt()
+        previous = self.progress.read(spark, batch_id=batch_id - 1) if batch_id > 0 else None
+        fresh = _fresh_records(records, previous)
+        metric_input = self.spec.select_input(fresh)
+        kept = metric_input
+        if self.spec.window is not None:
+            kept = _drop_late(metric_input, previous, self.spec.window, self.spec.grace)
+        self.staged.write(self.spec.stage(kept), batch_id, attempt)
+        progress = _next_progress(fresh, metric_input, previous)
+        if self.spec.publish is not None:
+            this_batch = self.staged.read(spark, batch_id=batch_id)
+            everything = self.staged.read(spark, upto=batch_id)
+            published = self.spec.publish(this_batch, everything, progress, previous)
+            self.output.write(published, batch_id, attempt)
+        self.progress.write(progress, batch_id, attempt)
+
+    def result(self, spark: SparkSession) -> DataFrame | None:
+        """The metric as published so far: every row if append-only, else the newest per key."""
+        if self.spec.append_only:
+            rows = self.output.read(spark)
+            return None if rows is None else rows.drop("batch_id", "attempt")
+        return self.output.latest_per_key(spark, self.spec.key)
+
+
+def _fresh_records(records: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Records not seen before: distinct in the batch and past the partition's committed offset."""
+    distinct = records.distinct()
+    if previous is None:
+        return distinct
+    seen = F.broadcast(previous.select("src_partition", F.col("max_offset").alias("_seen")))
+    joined = distinct.join(seen, on="src_partition", how="left")
+    return joined.where(F.col("_seen").isNull() | (F.col("src_offset") > F.col("_seen"))).drop("_seen")
+
+
+def _drop_late(metric_input: DataFrame, previous: DataFrame | None, window: str, grace) -> DataFrame:
+    timed = stream_time(metric_input, name="_batch_stream_time")
+    if previous is not None:
+        carried = F.broadcast(previous.select("src_partition", F.col("stream_time_us").alias("_carried")))
+        timed = timed.join(carried, on="src_partition", how="left")
+        combined = F.greatest(F.unix_micros("_batch_stream_time"), F.col("_carried"))
+        timed = timed.withColumn("_batch_stream_time", F.timestamp_micros(combined)).drop("_carried")
+    kept = timed.where(accepted_by_window("ts", "_batch_stream_time", window, grace))
+    return kept.drop("_batch_stream_time")
+
+
+def _next_progress(fresh: DataFrame, metric_input: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Per partition: max offset seen, stream time of the metric input, max event time of all records."""
+    seen = fresh.groupBy("src_partition").agg(
+        F.max("src_offset").alias("max_offset"), F.max(F.unix_micros("ts")).alias("max_ts_us")
+    )
+    timed = metric_input.groupBy("src_partition").agg(F.max(F.unix_micros("ts")).alias("stream_time_us"))
+    now = seen.join(timed, on="src_partition", how="left")
+    if previous is None:
+        return now.select("src_partition", "max_offset", "stream_time_us", "max_ts_us")
+    before = previous.select(
+        "src_partition",
+        F.col("max_offset").alias("_o"),
+        F.col("stream_time_us").alias("_s"),
+        F.col("max_ts_us").alias("_t"),
+    )
+    merged = before.join(now, on="src_partition", how="full")
+    return merged.select(
+        "src_partition",
+        F.greatest("_o", "max_offset").alias("max_offset"),
+        F.greatest("_s", "stream_time_us").alias("stream_time_us"),
+        F.greatest("_t", "max_ts_us").alias("max_ts_us"),
+    )
+
+
+def touched(this_batch: DataFrame, everything: DataFrame, key: list[str]) -> DataFrame:
+    """All staged rows of the keys this batch staged rows for."""
+    return everything.join(this_batch.select(*key).distinct(), on=key, how="left_semi")
+
+
+def closed_before(progress: DataFrame | None, grace: str) -> DataFrame | None:
+    """One row: the newest instant (epoch us) before which periods are closed, or None."""
+    if progress is None:
+        return None
+    return progress.agg((F.max("max_ts_us") - F.lit(duration_micros(grace))).alias("closed_until_us"))
+
+
+def run_stream(
+    stream: DataFrame,
+    to_records: Callable[[DataFrame, int], DataFrame],
+    metrics: list[IncrementalMetric],
+    checkpoint: str,
+    available_now: bool = True,
+):
+    """Start a streaming query feeding each micro-batch's typed records to ``metrics``.
+
+    ``to_records`` maps the raw micro-batch to typed records (decoding and
+    quarantining topic payloads, for example).  The micro-batch is cached
+    while the metrics read it several times.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        records = to_records(batch, batch_id).persist()
+        try:
+            for metric in metrics:
+                metric.process(records, batch_id)
+        finally:
+            records.unpersist()
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

@@ -1,0 +1,65 @@
+"""Append-only, replay-safe tables written from ``foreachBatch``.
+
+A micro-batch can run more than once: after a failure Spark replays the last
+uncommitted batch with the same id.  Each write here appends the batch's rows
+under ``batch_id=<id>`` with an ``attempt`` tag that orders attempts in time.
+Readers keep, per batch id, only the rows of its latest attempt, so a replay
+replaces the earlier attempt's rows without deleting any file.  Each write is
+a single Spark job whose output becomes visible only when the job commits.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def new_attempt() -> str:
+    """A tag that sorts after every earlier attempt's tag."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class BatchTable:
+    """A parquet table of micro-batch outputs at ``path``, partitioned by batch id."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def write(self, df: DataFrame, batch_id: int, attempt: str) -> None:
+        out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).withColumn("attempt", F.lit(attempt))
+        out.write.mode("append").partitionBy("batch_id").parquet(self.path)
+
+    def _raw(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def read(self, spark: SparkSession, batch_id: int | None = None, upto: int | None = None) -> DataFrame | None:
+        """Rows of the latest attempt of each batch (only ``batch_id``, or batches ``<= upto``).
+
+        Returns ``None`` while nothing has been written.
+        """
+        raw = self._raw(spark)
+        if raw is None:
+            return None
+        if batch_id is not None:
+            raw = raw.where(F.col("batch_id") == batch_id)
+        if upto is not None:
+            raw = raw.where(F.col("batch_id") <= upto)
+        # One row per batch: the table of attempts is tiny.
+        latest = raw.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        return raw.join(latest, on=["batch_id", "attempt"], how="left_semi")
+
+    def latest_per_key(self, spark: SparkSession, key: list[str]) -> DataFrame | None:
+        """The newest row per ``key`` over all batches (a compacted view of the output)."""
+        rows = self.read(spark)
+        if rows is None:
+            return None
+        cols = [c for c in rows.columns if c not in key and c not in ("batch_id", "attempt")]
+        picked = rows.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+        return picked.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
