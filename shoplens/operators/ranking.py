@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.windows import window_start
 from shoplens.operators.aggregates import period_user_counts
 from shoplens.operators.events import distinct_records, drop_null_records
-from shoplens.operators.ordered import running_value
+from shoplens.operators.ordered import MAX_ROWS_PER_TASK, running_value
 
 TOP_N = 10
 RECORD_ORDER_COLS = ("ts", "src_partition", "src_offset")
@@ -34,7 +34,15 @@ def _activity_order():
     return [F.col("events").desc(), F.col("last_ts").asc(), F.col("user_id").asc()]
 
 
-def rank_users_by_activity(events: DataFrame, period: str = "1 day") -> DataFrame:
+def _raw_user_days(events: DataFrame, period: str) -> DataFrame:
+    """Raw (period, user) rows, copies included: an upper bound on each group's records."""
+    rows = drop_null_records(events.select("ts", "user_id"))
+    return rows.select(window_start("ts", period).alias("period_start"), "user_id")
+
+
+def rank_users_by_activity(
+    events: DataFrame, period: str = "1 day", max_rows_per_task: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Every (period, user) with its events, last event time and dense distinct rank."""
     counts = period_user_counts(events, period)
     ranked = running_value(
@@ -45,6 +53,8 @@ def rank_users_by_activity(events: DataFrame, period: str = "1 day") -> DataFram
         value=None,
         how="count",
         name="rank",
+        size_source=_raw_user_days(events, period).select("period_start"),
+        max_rows_per_task=max_rows_per_task,
     )
     return ranked.select("period_start", "user_id", "events", "last_ts", F.col("rank").cast("int"))
 
@@ -86,12 +96,21 @@ def flatten_top_users(lists: DataFrame) -> DataFrame:
     )
 
 
-def user_records(events: DataFrame) -> DataFrame:
-    """One row per record with a user: ``src_partition, src_offset, ts, user_id``."""
-    return distinct_records(drop_null_records(events.select(*RECORD_ORDER_COLS, "user_id")))
+def user_records(events: DataFrame, period: str = "1 day") -> DataFrame:
+    """One row per record with a user, with its ``period_start`` and ``second``.
+
+    Copies are dropped with a distinct over the narrow record columns; the
+    branches that read these rows share that exchange.
+    """
+    rows = distinct_records(drop_null_records(events.select(*RECORD_ORDER_COLS, "user_id")))
+    return rows.withColumn("period_start", window_start("ts", period)).withColumn(
+        "second", F.date_trunc("second", "ts")
+    )
 
 
-def ever_top_users(events: DataFrame, n: int = TOP_N, period: str = "1 day") -> DataFrame:
+def ever_top_users(
+    events: DataFrame, n: int = TOP_N, period: str = "1 day", max_rows_per_task: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
     """Every user who at some moment entered a period's running top ``n``.
 
     A user's rank can only improve on their own event.  Number each user's
@@ -99,18 +118,20 @@ def ever_top_users(events: DataFrame, n: int = TOP_N, period: str = "1 day") ->
     the running top ``n`` exactly when fewer than ``n`` users reached ``k``
     records before them.  The user is admitted at the earliest such record.
     """
-    users = user_records(events).withColumn("period_start", window_start("ts", period))
+    users = user_records(events, period)
     if n <= 0:
         return users.select("period_start", "user_id", F.col("ts").alias("admitted_at")).where(F.lit(False))
     order = [F.col(c).asc() for c in RECORD_ORDER_COLS]
     numbered = running_value(
         users,
         group=["period_start", "user_id"],
-        levels=[F.date_trunc("second", "ts")],
+        levels=["second"],
         order=order,
         value=None,
         how="count",
         name="k",
+        size_source=_raw_user_days(events, period),
+        max_rows_per_task=max_rows_per_task,
     )
     place = Window.partitionBy("period_start", "k").orderBy(*order)
     placed = numbered.withColumn("place", F.row_number().over(place)).where(F.col("place") <= n)

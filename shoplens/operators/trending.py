@@ -37,11 +37,11 @@ def slot_counts(events: DataFrame, slot: str = "1 hour", period: str = "1 day")
     """Records per (user, slot), with the slot's period: the right side of the join."""
     _check_sizes(period, slot)
     counts = (
-        user_records(events)
-        .groupBy("user_id", window_start("ts", slot).alias("slot_start"))
+        user_records(events, period)
+        .groupBy("user_id", "period_start", window_start("ts", slot).alias("slot_start"))
         .agg(F.count(F.lit(1)).alias("slot_events"))
     )
-    return counts.withColumn("period_start", window_start("slot_start", period)).withColumn(
+    return counts.withColumn(
         "slot_end", F.timestamp_micros(F.unix_micros("slot_start") + F.lit(duration_micros(slot)))
     )
 
@@ -100,7 +100,7 @@ def latest_slot_per_user(events: DataFrame, slot: str = "1 hour") -> DataFrame:
 
     The upsert-by-user table: a newer slot replaces the user's older one.
     """
-    records = user_records(events)
+    records = user_records(events, "1 day")
     last = records.groupBy("user_id").agg(
         F.max_by(window_start("ts", slot), F.struct("ts", "src_partition", "src_offset")).alias("slot_start")
     )

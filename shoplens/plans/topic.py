@@ -18,7 +18,7 @@ from shoplens.operators.changelog import default_grace, drop_late
 from shoplens.operators.events import distinct_records
 from shoplens.operators.trending import trending_time_slots
 from shoplens.plans import sinks
-from shoplens.session import use_utc
+from shoplens.session import checkpoint_root, use_utc
 from shoplens.sources.tables import read_consumer_offsets, read_event_log, read_shop_events
 
 PRODUCT_VIEWS_WINDOW = "5 seconds"
@@ -107,15 +107,27 @@ def trending_slots_on_topic(events: DataFrame) -> DataFrame:
     return trending_time_slots(kept, TOP_N, TRENDING_SLOT, TRENDING_PERIOD, "ever")
 
 
+def landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded topic events, written once to the shared checkpoint folder.
+
+    The metric plans read their input in several branches (the staged running
+    maximum reads it twice); reading a landed copy decodes every payload once
+    and cuts the lineage, so a lost executor re-reads the landed files instead
+    of re-decoding the topic.
+    """
+    checkpoint_root(spark)
+    return decode_events(spark, tables_dir).checkpoint(eager=True)
+
+
 def product_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final keyed records of the product-view job: window label and 8-byte count."""
     use_utc(spark)
-    return sinks.product_view_records(product_view_counts(decode_events(spark, tables_dir)))
+    return sinks.product_view_records(product_view_counts(landed_events(spark, tables_dir)))
 
 
 def active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final keyed records of the distinct-user job: epoch-ms key, decimal count."""
-    return sinks.window_count_records(active_user_counts(decode_events(spark, tables_dir)), "users")
+    return sinks.window_count_records(active_user_counts(landed_events(spark, tables_dir)), "users")
 
 
 def gmv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,13 +137,13 @@ def gmv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trending_slots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final keyed records of the trending-slot job."""
-    return sinks.trending_slot_records(trending_slots_on_topic(decode_events(spark, tables_dir)))
+    return sinks.trending_slot_records(trending_slots_on_topic(landed_events(spark, tables_dir)))
 
 
 def all_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four jobs' final records off one decode of the topic, tagged by destination."""
     use_utc(spark)
-    events = decode_events(spark, tables_dir)
+    events = landed_events(spark, tables_dir)
     return (
         sinks.as_bytes_value(sinks.product_view_records(product_view_counts(events)), sinks.PRODUCT_VIEWS_TOPIC)
         .unionByName(
