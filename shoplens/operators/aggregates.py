@@ -214,3 +214,53 @@ def window_starts_millis(df: DataFrame, ts: str, sizes: dict[str, str]) -> DataF
             f"{name}_end_ms", start + F.lit(_us(size) // 1000)
         )
     return out
+
+
+def conversion_funnel_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day, distinct users at each funnel step and the step-to-step conversion.
+
+    Steps are matched exactly by event name: ``productView`` (viewed),
+    ``addToCart`` (carted) and a successful ``order`` (ordered).  A user counts
+    at a step when they have at least one such event that day, whatever their
+    other steps.  Distinct counts are idempotent, so copies need no dedup.
+    """
+    users = drop_null_records(events.select("ts", "user_id", "event_name", "order_status"))
+    step = (
+        F.when(F.col("event_name") == "productView", F.lit("viewed"))
+        .when(F.col("event_name") == "addToCart", F.lit("carted"))
+        .when(successful_orders_predicate(), F.lit("ordered"))
+    )
+    pairs = (
+        users.select(day_start("ts").alias("period_start"), "user_id", step.alias("step"))
+        .where(F.col("step").isNotNull())
+        .distinct()
+    )
+    daily = pairs.groupBy("period_start").agg(
+        F.count(F.when(F.col("step") == "viewed", 1)).alias("viewed"),
+        F.count(F.when(F.col("step") == "carted", 1)).alias("carted"),
+        F.count(F.when(F.col("step") == "ordered", 1)).alias("ordered"),
+    )
+    return daily.select(
+        "period_start",
+        "viewed",
+        "carted",
+        "ordered",
+        F.when(F.col("viewed") > 0, F.col("carted") / F.col("viewed")).alias("cart_rate"),
+        F.when(F.col("carted") > 0, F.col("ordered") / F.col("carted")).alias("order_rate"),
+    )
+
+
+def orders_by_status_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day and exact order status (null is a status), order records and their amount.
+
+    Status variants (case, padding) stay separate, which makes the breakdown a
+    data-quality view as well as a business one.
+    """
+    orders = distinct_records(
+        events.where(F.col("event_name") == "order").select("src_partition", "src_offset", "ts", "order_status", "amount")
+    )
+    return orders.groupBy(day_start("ts").alias("period_start"), "order_status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("amount").cast("bigint")).alias("amount"),
+        F.count("amount").alias("with_amount"),
+    )

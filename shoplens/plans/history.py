@@ -159,6 +159,16 @@ def gmv_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.gmv_by_location(read_shop_events(spark, tables_dir))
 
 
+def conversion_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct viewers, cart users and buyers per UTC day with conversion rates."""
+    return agg.conversion_funnel_daily(read_shop_events(spark, tables_dir))
+
+
+def orders_by_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order records and amounts per UTC day and exact order status."""
+    return agg.orders_by_status_daily(read_shop_events(spark, tables_dir))
+
+
 def gmv_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchandise value per UTC day with the running total at each day's end."""
     return changelog.gmv_daily(read_shop_events(spark, tables_dir))
