@@ -90,9 +90,30 @@ class IncrementalMetric:
             this_batch = self.staged.read(spark, batch_id=batch_id)
             everything = self.staged.read(spark, upto=batch_id)
             published = self.spec.publish(this_batch, everything, progress, previous)
+            if self.spec.extra.get("tombstones") and batch_id > 0:
+                published = self._with_tombstones(spark, published, batch_id)
             self.output.write(published, batch_id, attempt)
         self.progress.write(progress, batch_id, attempt)
 
+    def _with_tombstones(self, spark: SparkSession, published: DataFrame, batch_id: int) -> DataFrame:
+        """Add a null-valued record for every key a republished group no longer holds.
+
+        A group (a day, say) is republished whole when it changes; keys it
+        held before but not now are deleted downstream by a tombstone, as in a
+        compacted topic.
+        """
+        group = self.spec.extra["tombstones"]
+        before = self.output.latest_per_key(spark, self.spec.key, upto=batch_id - 1)
+        if before is None:
+            return published
+        before = before.where(F.col("value").isNotNull())
+        gone = before.join(published.select(*group).distinct(), on=group, how="left_semi").join(
+            published.select(*self.spec.key), on=self.spec.key, how="left_anti"
+        )
+        value_type = dict(published.dtypes)["value"]
+        tombstones = gone.select(*published.columns).withColumn("value", F.lit(None).cast(value_type))
+        return published.unionByName(tombstones)
+
     def result(self, spark: SparkSession) -> DataFrame | None:
         """The metric as published so far: every row if append-only, else the newest per key."""
         if self.spec.append_only:

@@ -55,9 +55,9 @@ class BatchTable:
         latest = raw.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
         return raw.join(latest, on=["batch_id", "attempt"], how="left_semi")
 
-    def latest_per_key(self, spark: SparkSession, key: list[str]) -> DataFrame | None:
-        """The newest row per ``key`` over all batches (a compacted view of the output)."""
-        rows = self.read(spark)
+    def latest_per_key(self, spark: SparkSession, key: list[str], upto: int | None = None) -> DataFrame | None:
+        """The newest row per ``key`` over all batches (or batches ``<= upto``): a compacted view."""
+        rows = self.read(spark, upto=upto)
         if rows is None:
             return None
         cols = [c for c in rows.columns if c not in key and c not in ("batch_id", "attempt")]
