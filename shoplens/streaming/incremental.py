@@ -31,7 +31,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.windows import duration_micros
@@ -61,6 +61,7 @@ class MetricSpec:
     window: str | None = None
     grace: str | int | None = None
     append_only: bool = False
+    stage_partition: tuple[str, ...] = ()
     extra: dict = field(default_factory=dict)
 
 
@@ -71,7 +72,7 @@ class IncrementalMetric:
         self.spec = spec
         self.root = root
         self.progress = BatchTable(os.path.join(root, "progress"))
-        self.staged = BatchTable(os.path.join(root, "staged"))
+        self.staged = BatchTable(os.path.join(root, "staged"), spec.stage_partition)
         self.output = BatchTable(os.path.join(root, "output"))
 
     def process(self, records: DataFrame, batch_id: int) -> None:
@@ -168,10 +169,22 @@ def _next_progress(fresh: DataFrame, metric_input: DataFrame, previous: DataFram
 
 
 def touched(this_batch: DataFrame, everything: DataFrame, key: list[str]) -> DataFrame:
-    """All staged rows of the keys this batch staged rows for."""
+    """All staged rows of the keys this batch staged rows for.
+
+    When the staged table is partitioned by ``day``, the day joins the key, so
+    dynamic partition pruning reads only the days this batch touched.
+    """
+    if "day" in this_batch.columns and "day" not in key:
+        key = ["day", *key]
     return everything.join(this_batch.select(*key).distinct(), on=key, how="left_semi")
 
 
+def epoch_day(ts: Column | str) -> Column:
+    """Days since the epoch (UTC) of a timestamp column: the staged tables' partition key."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+
+
 def closed_before(progress: DataFrame | None, grace: str) -> DataFrame | None:
     """One row: the newest instant (epoch us) before which periods are closed, or None."""
     if progress is None:

@@ -24,14 +24,20 @@ def new_attempt() -> str:
 
 
 class BatchTable:
-    """A parquet table of micro-batch outputs at ``path``, partitioned by batch id."""
+    """A parquet table of micro-batch outputs at ``path``, partitioned by batch id.
 
-    def __init__(self, path: str):
+    ``partition_cols`` (for example an epoch ``day``) partition the table
+    before the batch id, so readers that select a few days -- directly or
+    through a join, by dynamic partition pruning -- list and read only those.
+    """
+
+    def __init__(self, path: str, partition_cols: tuple[str, ...] = ()):
         self.path = path
+        self.partition_cols = tuple(partition_cols)
 
     def write(self, df: DataFrame, batch_id: int, attempt: str) -> None:
         out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).withColumn("attempt", F.lit(attempt))
-        out.write.mode("append").partitionBy("batch_id").parquet(self.path)
+        out.write.mode("append").partitionBy(*self.partition_cols, "batch_id").parquet(self.path)
 
     def _raw(self, spark: SparkSession) -> DataFrame | None:
         try:
