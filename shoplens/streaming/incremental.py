@@ -38,9 +38,6 @@ from shoplens.functions.windows import duration_micros
 from shoplens.operators.changelog import accepted_by_window, stream_time
 from shoplens.streaming.store import BatchTable, new_attempt
 
-RECORD_KEY = ["src_partition", "src_offset"]
-
-
 @dataclass
 class MetricSpec:
     """How one metric consumes typed records.
