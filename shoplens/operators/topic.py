@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.changelog import latest_by_key
 from shoplens.functions.codec import invalid_reason, parse_payload, payload_facts, payload_fields
 from shoplens.sources.tables import EVENT_COLUMNS
 
@@ -93,16 +94,18 @@ def quarantine_bad_payloads(topic: DataFrame) -> DataFrame:
 def compact_event_log(topic: DataFrame) -> DataFrame:
     """Log compaction: the latest record per (topic, partition, key); tombstones delete.
 
-    Records without a key are not compacted and give no row.
+    Records without a key are not compacted and give no row.  This is the
+    topic read as a latest-value table (:func:`latest_by_key`).
     """
     keyed = topic.where(F.col("key").isNotNull())
-    latest = keyed.groupBy("topic", "partition", "key").agg(
-        F.max_by(F.struct("offset", "timestamp", "value"), F.col("offset")).alias("_l")
-    )
-    return latest.where(F.col("_l.value").isNotNull()).select(
-        "topic", "partition", "key", F.col("_l.offset").alias("offset"),
-        F.col("_l.timestamp").alias("timestamp"), F.col("_l.value").alias("value"),
+    latest = latest_by_key(
+        keyed,
+        key=["topic", "partition", "key"],
+        order=["offset"],
+        value_cols=["timestamp", "value"],
+        delete_when=F.col("value").isNull(),
     )
+    return latest.select("topic", "partition", "key", "offset", "timestamp", "value")
 
 
 def latest_commits(offsets: DataFrame) -> DataFrame:

@@ -91,8 +91,14 @@ class IncrementalMetric:
             if self.spec.extra.get("tombstones") and batch_id > 0:
                 published = self._with_tombstones(spark, published, batch_id)
             self.output.write(published, batch_id, attempt)
+            for side, build in self.spec.extra.get("side_outputs", {}).items():
+                self.side_output(side).write(build(this_batch, everything), batch_id, attempt)
         self.progress.write(progress, batch_id, attempt)
 
+    def side_output(self, name: str) -> BatchTable:
+        """An extra table the metric writes per batch (trace lines, for example)."""
+        return BatchTable(os.path.join(self.root, name))
+
     def _with_tombstones(self, spark: SparkSession, published: DataFrame, batch_id: int) -> DataFrame:
         """Add a null-valued record for every key a republished group no longer holds.
 
