@@ -107,3 +107,19 @@ def test_fail_mode_stops_at_an_invalid_payload(spark, small_tables, tmp_path):
     decode = jobs.topic_records(str(tmp_path / "job"), quarantine=False)
     with pytest.raises(tp.InvalidPayloadError):
         decode(read_event_log(spark, small_tables), 0)
+
+
+def test_sinks_write_new_folders_only(spark, tiny_tables, tmp_path):
+    from shoplens.plans import sinks
+
+    lines = history.trace_sink(spark, tiny_tables)
+    target = str(tmp_path / "trace")
+    sinks.write_text_lines(lines, target)
+    assert sorted(r.value for r in spark.read.text(target).collect()) == sorted(r.line for r in lines.collect())
+    with pytest.raises(Exception):
+        sinks.write_text_lines(lines, target)
+    records = history.keyed_sink_long(spark, tiny_tables)
+    sinks.write_keyed_records(records, str(tmp_path / "records"))
+    back = spark.read.parquet(str(tmp_path / "records"))
+    assert back.count() == records.count()
+    assert all(len(r.value) == 8 for r in back.collect())
