@@ -76,7 +76,7 @@ def payload_facts(value: Column, parsed: Column) -> list[Column]:
     them once instead of re-walking the parsed payload.  ``parsed`` must be a
     column holding :func:`parse_payload` of ``value``.
     """
-    keys = F.json_object_keys(payload_text(value))
+    keys = F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
     allowed = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
     facts = [
         F.schema_of_variant(parsed).alias("_root_kind"),
