@@ -34,7 +34,7 @@ def _activity_order():
     return [F.col("events").desc(), F.col("last_ts").asc(), F.col("user_id").asc()]
 
 
-def _raw_user_days(events: DataFrame, period: str) -> DataFrame:
+def raw_user_days(events: DataFrame, period: str) -> DataFrame:
     """Raw (period, user) rows, copies included: an upper bound on each group's records."""
     rows = drop_null_records(events.select("ts", "user_id"))
     return rows.select(window_start("ts", period).alias("period_start"), "user_id")
@@ -53,7 +53,7 @@ def rank_users_by_activity(
         value=None,
         how="count",
         name="rank",
-        size_source=_raw_user_days(events, period).select("period_start"),
+        size_source=raw_user_days(events, period).select("period_start"),
         max_rows_per_task=max_rows_per_task,
     )
     return ranked.select("period_start", "user_id", "events", "last_ts", F.col("rank").cast("int"))
@@ -118,7 +118,13 @@ def ever_top_users(
     the running top ``n`` exactly when fewer than ``n`` users reached ``k``
     records before them.  The user is admitted at the earliest such record.
     """
-    users = user_records(events, period)
+    return admissions(user_records(events, period), raw_user_days(events, period), n, max_rows_per_task)
+
+
+def admissions(
+    users: DataFrame, size_source: DataFrame | None, n: int = TOP_N, max_rows_per_task: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
+    """:func:`ever_top_users` over prepared :func:`user_records` (shareable with other branches)."""
     if n <= 0:
         return users.select("period_start", "user_id", F.col("ts").alias("admitted_at")).where(F.lit(False))
     order = [F.col(c).asc() for c in RECORD_ORDER_COLS]
@@ -130,7 +136,7 @@ def ever_top_users(
         value=None,
         how="count",
         name="k",
-        size_source=_raw_user_days(events, period),
+        size_source=size_source,
         max_rows_per_task=max_rows_per_task,
     )
     place = Window.partitionBy("period_start", "k").orderBy(*order)

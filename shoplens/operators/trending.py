@@ -25,7 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.windows import duration_micros, window_start
-from shoplens.operators.ranking import TOP_N, ever_top_users, top_users_per_period, user_records
+from shoplens.operators.ranking import (
+    TOP_N,
+    raw_user_days,
+    admissions,
+    ever_top_users,
+    top_users_per_period,
+    user_records,
+)
 
 
 def _check_sizes(period: str, slot: str) -> None:
@@ -35,10 +42,13 @@ def _check_sizes(period: str, slot: str) -> None:
 
 def slot_counts(events: DataFrame, slot: str = "1 hour", period: str = "1 day") -> DataFrame:
     """Records per (user, slot), with the slot's period: the right side of the join."""
+    return _slot_counts(user_records(events, period), slot, period)
+
+
+def _slot_counts(users: DataFrame, slot: str, period: str) -> DataFrame:
     _check_sizes(period, slot)
     counts = (
-        user_records(events, period)
-        .groupBy("user_id", "period_start", window_start("ts", slot).alias("slot_start"))
+        users.groupBy("user_id", "period_start", window_start("ts", slot).alias("slot_start"))
         .agg(F.count(F.lit(1)).alias("slot_events"))
     )
     return counts.withColumn(
@@ -49,9 +59,14 @@ def slot_counts(events: DataFrame, slot: str = "1 hour", period: str = "1 day")
 def join_slots_within_period(
     events: DataFrame, n: int = TOP_N, slot: str = "1 hour", period: str = "1 day"
 ) -> DataFrame:
-    """Admitted users paired with their slot counts in the admission period, from admission on."""
-    admitted = ever_top_users(events, n, period)
-    slots = slot_counts(events, slot, period)
+    """Admitted users paired with their slot counts in the admission period, from admission on.
+
+    Both sides read one prepared frame of user records, so Spark computes its
+    deduplication once and reuses the exchange.
+    """
+    users = user_records(events, period)
+    admitted = admissions(users, raw_user_days(events, period), n)
+    slots = _slot_counts(users, slot, period)
     joined = admitted.join(slots, on=["user_id", "period_start"], how="inner").where(
         F.col("slot_end") > F.col("admitted_at")
     )
