@@ -61,7 +61,16 @@ def rank_users_by_activity(
 
 def top_users_per_period(events: DataFrame, n: int = TOP_N, period: str = "1 day") -> DataFrame:
     """The first ``n`` users of each period by activity; all of them if fewer."""
-    counts = period_user_counts(events, period)
+    return top_of_counts(period_user_counts(events, period), n)
+
+
+def counts_of_users(users: DataFrame) -> DataFrame:
+    """Per (period, user) events and last event time, from prepared :func:`user_records`."""
+    return users.groupBy("period_start", "user_id").agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts"))
+
+
+def top_of_counts(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The first ``n`` rows per period of a (period, user, events, last_ts) table."""
     if n <= 0:
         return counts.select(
             "period_start", "user_id", "events", "last_ts", F.lit(None).cast("int").alias("rank")

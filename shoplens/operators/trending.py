@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from shoplens.functions.windows import duration_micros, window_start
 from shoplens.operators.ranking import (
     TOP_N,
-    raw_user_days,
     admissions,
-    ever_top_users,
-    top_users_per_period,
+    counts_of_users,
+    raw_user_days,
+    top_of_counts,
     user_records,
 )
 
@@ -86,8 +86,9 @@ def trending_time_slots(
     if membership == "ever":
         offers = join_slots_within_period(events, n, slot, period)
     elif membership == "final":
-        top = top_users_per_period(events, n, period).select("period_start", "user_id")
-        offers = top.join(slot_counts(events, slot, period), on=["user_id", "period_start"], how="inner").select(
+        users = user_records(events, period)
+        top = top_of_counts(counts_of_users(users), n).select("period_start", "user_id")
+        offers = top.join(_slot_counts(users, slot, period), on=["user_id", "period_start"], how="inner").select(
             "user_id", "period_start", F.unix_millis("slot_start").alias("slot_start_ms"), "slot_events"
         )
     else:
@@ -115,7 +116,10 @@ def latest_slot_per_user(events: DataFrame, slot: str = "1 hour") -> DataFrame:
 
     The upsert-by-user table: a newer slot replaces the user's older one.
     """
-    records = user_records(events, "1 day")
+    return _latest_slot(user_records(events, "1 day"), slot)
+
+
+def _latest_slot(records: DataFrame, slot: str) -> DataFrame:
     last = records.groupBy("user_id").agg(
         F.max_by(window_start("ts", slot), F.struct("ts", "src_partition", "src_offset")).alias("slot_start")
     )
@@ -131,8 +135,10 @@ def join_latest_tables(
     events: DataFrame, n: int = TOP_N, slot: str = "1 hour", period: str = "1 day"
 ) -> DataFrame:
     """Each user's latest admitted period joined with their latest slot, kept when the slot lies in it."""
-    left = ever_top_users(events, n, period).groupBy("user_id").agg(F.max("period_start").alias("period_start"))
-    right = latest_slot_per_user(events, slot)
+    users = user_records(events, period)
+    admitted = admissions(users, raw_user_days(events, period), n)
+    left = admitted.groupBy("user_id").agg(F.max("period_start").alias("period_start"))
+    right = _latest_slot(users, slot)
     period_us = F.lit(duration_micros(period))
     slot_us = F.lit(duration_micros(slot))
     joined = left.join(right, on="user_id", how="inner")
