@@ -108,6 +108,41 @@ def compact_event_log(topic: DataFrame) -> DataFrame:
     return latest.select("topic", "partition", "key", "offset", "timestamp", "value")
 
 
+def redelivery_report(topic: DataFrame) -> DataFrame:
+    """Per topic partition: delivered rows, records, redelivered copies and producer retries.
+
+    A copy repeats a record (same offset); a producer retry is a record that
+    repeats an earlier record's key, value and timestamp at a new offset.
+    Tombstones (null value) and records without a key are counted as well.
+    All counts are partial aggregations, so a record copied very often
+    collapses before the shuffle.
+    """
+    delivered = topic.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("delivered"))
+    records = event_source(topic)
+    same_payload = records.groupBy("topic", "partition", "key", "value", "timestamp").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    retries = same_payload.groupBy("topic", "partition").agg(
+        F.sum(F.col("_n") - 1).cast("bigint").alias("producer_retries")
+    )
+    per_record = records.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+        F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
+    )
+    report = delivered.join(per_record, on=["topic", "partition"]).join(retries, on=["topic", "partition"])
+    return report.select(
+        "topic",
+        "partition",
+        "delivered",
+        "records",
+        (F.col("delivered") - F.col("records")).alias("copies"),
+        "producer_retries",
+        "tombstones",
+        "null_keys",
+    )
+
+
 def latest_commits(offsets: DataFrame) -> DataFrame:
     """The latest commit per (group, topic, partition): by commit time, ties to the larger offset.
 

@@ -189,6 +189,11 @@ def late_event_handling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.late_event_handling(read_shop_events(spark, tables_dir), "1 hour", "23 hours")
 
 
+def late_records_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per source partition and day that an hourly window with 23 h grace would drop."""
+    return changelog.late_records_daily(read_shop_events(spark, tables_dir), "1 hour", "23 hours")
+
+
 # --- ranking and trending slots ---------------------------------------------------------------
 
 

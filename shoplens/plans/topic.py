@@ -54,6 +54,11 @@ def compact_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tp.compact_event_log(read_event_log(spark, tables_dir))
 
 
+def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows, records, copies, producer retries, tombstones and null keys per partition."""
+    return tp.redelivery_report(read_event_log(spark, tables_dir))
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Committed offset, log end offset and lag per reader group and partition."""
     return tp.consumer_lag(read_consumer_offsets(spark, tables_dir), read_event_log(spark, tables_dir))
