@@ -73,7 +73,7 @@ class IncrementalMetric:
         self.output = BatchTable(os.path.join(root, "output"))
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of typed records (columns of ``shop_events``)."""
+        """Apply one micro-batch of typed records (columns of ``shop_events``), free of copies."""
         spark = records.sparkSession
         attempt = new_attempt()
         previous = self.progress.read(spark, batch_id=batch_id - 1) if batch_id > 0 else None
@@ -127,12 +127,11 @@ class IncrementalMetric:
 
 
 def _fresh_records(records: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Records not seen before: distinct in the batch and past the partition's committed offset."""
-    distinct = records.distinct()
+    """Records past their partition's committed offset (copies within the batch are already gone)."""
     if previous is None:
-        return distinct
+        return records
     seen = F.broadcast(previous.select("src_partition", F.col("max_offset").alias("_seen")))
-    joined = distinct.join(seen, on="src_partition", how="left")
+    joined = records.join(seen, on="src_partition", how="left")
     return joined.where(F.col("_seen").isNull() | (F.col("src_offset") > F.col("_seen"))).drop("_seen")
 
 
@@ -205,12 +204,12 @@ def run_stream(
     """Start a streaming query feeding each micro-batch's typed records to ``metrics``.
 
     ``to_records`` maps the raw micro-batch to typed records (decoding and
-    quarantining topic payloads, for example).  The micro-batch is cached
-    while the metrics read it several times.
+    quarantining topic payloads, for example).  Copies within the batch are
+    dropped once, and the result is cached while the metrics read it.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        records = to_records(batch, batch_id).persist()
+        records = to_records(batch, batch_id).distinct().persist()
         try:
             for metric in metrics:
                 metric.process(records, batch_id)
