@@ -123,3 +123,13 @@ def test_sinks_write_new_folders_only(spark, tiny_tables, tmp_path):
     back = spark.read.parquet(str(tmp_path / "records"))
     assert back.count() == records.count()
     assert all(len(r.value) == 8 for r in back.collect())
+
+
+def test_user_window_records_flatten_to_slot_counts(spark, small_tables):
+    records = history.user_window_records(spark, small_tables).select("record.*")
+    counts = history.user_slot_counts(spark, small_tables)
+    flat = records.select(
+        F.timestamp_millis("started").alias("slot_start"), "user_id", F.col("count").alias("events")
+    )
+    assert _rows(flat) == _rows(counts)
+    assert records.where(F.col("ended") - F.col("started") != 3_600_000).count() == 0
