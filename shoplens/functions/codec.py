@@ -122,10 +122,29 @@ def invalid_reason(value: Column) -> Column:
     )
 
 
+def _written_number(name: str) -> Column:
+    """The literal text of a top-level number field, as written in the payload.
+
+    A valid payload has only known top-level names, and a string value that
+    could contain the same text is tried only when the field itself is a
+    number, so the first match is the field's own literal.
+    """
+    pattern = f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'
+    return F.regexp_extract(payload_text(F.col("value")), pattern, 1)
+
+
 def payload_fields() -> list[Column]:
-    """The six typed event fields, read from ``_parsed`` and the payload facts."""
+    """The six typed event fields, read from ``_parsed`` and the payload facts.
+
+    Text fields keep a JSON number as written (``1.50`` stays ``1.50``).
+    """
     _, _, amount = _amount_binding()
-    cols = [F.try_variant_get("_parsed", f"$.{name}", "string").alias(name) for name in TEXT_FIELDS]
+    cols = [
+        F.when(_is_number(F.col(f"_kind_{name}")), _written_number(name))
+        .otherwise(F.try_variant_get("_parsed", f"$.{name}", "string"))
+        .alias(name)
+        for name in TEXT_FIELDS
+    ]
     return cols + [amount.alias("amount")]
 
 

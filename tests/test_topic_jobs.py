@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -27,6 +28,10 @@ class Invalid(Exception):
     pass
 
 
+class WrittenNumber(str):
+    """A JSON number with a fraction or exponent, kept as written."""
+
+
 def _reject_constant(name):
     raise Invalid(f"constant {name}")
 
@@ -40,7 +45,7 @@ def strict_decode(raw: bytes | None) -> dict:
     except UnicodeDecodeError as e:
         raise Invalid("utf-8") from e
     try:
-        obj = json.loads(text.strip(" \t\r\n"), parse_constant=_reject_constant)
+        obj = json.loads(text.strip(" \t\r\n"), parse_constant=_reject_constant, parse_float=WrittenNumber)
     except (ValueError, Invalid) as e:
         raise Invalid("json") from e
     if not isinstance(obj, dict):
@@ -54,13 +59,15 @@ def strict_decode(raw: bytes | None) -> dict:
             raise Invalid("type")
         if isinstance(v, bool):
             v = "true" if v else "false"
-        elif isinstance(v, (int, float)):
+        elif isinstance(v, (int, WrittenNumber)):
             v = str(v)
         out[name] = v
     a = obj.get("amount")
     if isinstance(a, (bool, dict, list)):
         raise Invalid("type")
-    if isinstance(a, str):
+    if isinstance(a, WrittenNumber):
+        a = int(Decimal(a))
+    elif isinstance(a, str):
         t = a.strip(" \t\r\n")
         if t in ("", "null"):
             a = None
@@ -68,8 +75,6 @@ def strict_decode(raw: bytes | None) -> dict:
             a = int(t)
         else:
             raise Invalid("type")
-    elif isinstance(a, float):
-        a = int(a)
     if a is not None and not INT_MIN <= a <= INT_MAX:
         raise Invalid("range")
     out["amount"] = a
