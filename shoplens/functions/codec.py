@@ -125,9 +125,9 @@ def invalid_reason(value: Column) -> Column:
 def _written_number(name: str) -> Column:
     """The literal text of a top-level number field, as written in the payload.
 
-    A valid payload has only known top-level names, and a string value that
-    could contain the same text is tried only when the field itself is a
-    number, so the first match is the field's own literal.
+    Inside a JSON string every quote is escaped, so ``"name"`` followed by a
+    colon can only be an object key, and a valid payload has no nested
+    objects: the match is the field's own key and literal.
     """
     pattern = f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'
     return F.regexp_extract(payload_text(F.col("value")), pattern, 1)
