@@ -25,7 +25,13 @@ from shoplens.functions.windows import (
     window_start,
     window_start_millis,
 )
-from shoplens.operators.events import distinct_records, drop_null_records, successful_orders_predicate
+from shoplens.operators.events import (
+    ORDER,
+    PRODUCT_VIEW,
+    distinct_records,
+    drop_null_records,
+    successful_orders_predicate,
+)
 
 
 def tumbling_window(df: DataFrame, size: str = "5 seconds", ts: str = "ts") -> DataFrame:
@@ -46,7 +52,7 @@ def windowed_count_by_key(
 
 def product_views_per_window(events: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Product views per tumbling window over all products (null users count)."""
-    views = distinct_records(events.where(F.col("event_name") == "productView").select("src_partition", "src_offset", "ts"))
+    views = distinct_records(events.where(F.col("event_name") == PRODUCT_VIEW).select("src_partition", "src_offset", "ts"))
     return windowed_count_by_key(views, size, name="views").select("window_start", "window_end", "views")
 
 
@@ -196,7 +202,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 def product_views_by_product(events: DataFrame, size: str = "1 hour") -> DataFrame:
     """Product views per (product, window); views without a product are skipped."""
     views = distinct_records(
-        events.where((F.col("event_name") == "productView") & F.col("product_id").isNotNull()).select(
+        events.where((F.col("event_name") == PRODUCT_VIEW) & F.col("product_id").isNotNull()).select(
             "src_partition", "src_offset", "ts", "product_id"
         )
     )
@@ -226,7 +232,7 @@ def conversion_funnel_daily(events: DataFrame) -> DataFrame:
     """
     users = drop_null_records(events.select("ts", "user_id", "event_name", "order_status"))
     step = (
-        F.when(F.col("event_name") == "productView", F.lit("viewed"))
+        F.when(F.col("event_name") == PRODUCT_VIEW, F.lit("viewed"))
         .when(F.col("event_name") == "addToCart", F.lit("carted"))
         .when(successful_orders_predicate(), F.lit("ordered"))
     )
@@ -257,7 +263,7 @@ def orders_by_status_daily(events: DataFrame) -> DataFrame:
     data-quality view as well as a business one.
     """
     orders = distinct_records(
-        events.where(F.col("event_name") == "order").select("src_partition", "src_offset", "ts", "order_status", "amount")
+        events.where(F.col("event_name") == ORDER).select("src_partition", "src_offset", "ts", "order_status", "amount")
     )
     return orders.groupBy(day_start("ts").alias("period_start"), "order_status").agg(
         F.count(F.lit(1)).alias("orders"),

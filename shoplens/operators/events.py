@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.tables import EVENT_COLUMNS, SHOP_EVENTS_RECORD_KEY
 
+# Event names and the order status the metrics match exactly (case and spaces matter).
 PRODUCT_VIEW = "productView"
 ORDER = "order"
 SUCCESS = "success"

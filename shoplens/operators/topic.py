@@ -15,6 +15,7 @@ from shoplens.operators.changelog import latest_by_key
 from shoplens.sources.tables import EVENT_COLUMNS
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
+# Reader group of the metrics application in the offset log.
 METRICS_GROUP = "shop-metrics"
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import aggregates as agg
 from shoplens.operators import topic as tp
 from shoplens.operators.changelog import default_grace, drop_late
-from shoplens.operators.events import distinct_records
+from shoplens.operators.events import PRODUCT_VIEW, distinct_records
 from shoplens.operators.trending import trending_time_slots
 from shoplens.plans import sinks
 from shoplens.session import checkpoint_root, use_utc
@@ -93,7 +93,7 @@ def gmv_history_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_view_counts(events: DataFrame, size: str = PRODUCT_VIEWS_WINDOW) -> DataFrame:
     """Kept product views per window of typed topic events (lateness applied)."""
-    views = events.where(F.col("event_name") == "productView").select("src_partition", "src_offset", "ts")
+    views = events.where(F.col("event_name") == PRODUCT_VIEW).select("src_partition", "src_offset", "ts")
     kept = drop_late(views, size, default_grace(size))
     return agg.windowed_count_by_key(kept, size, name="views")
 
