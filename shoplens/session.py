@@ -30,18 +30,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     It is read from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage.  Only a local session without the setting gets a fresh private
-    folder, which is then recorded in the session so later calls agree.
+    storage (it is fixed when the session starts).  Only a local session
+    without the setting gets a fresh private folder; it is registered as the
+    context's checkpoint folder, so later calls and ``DataFrame.checkpoint()``
+    agree on it.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
-        return root
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return context.getCheckpointDir() or root
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running this job")
-    root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
