@@ -1,0 +1 @@
+"""Column expressions: tumbling windows and labels, the payload codec and sink encodings."""

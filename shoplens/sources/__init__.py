@@ -1,0 +1 @@
+"""Fixed-schema readers for the shop tables."""

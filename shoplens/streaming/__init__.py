@@ -1,0 +1 @@
+"""Structured Streaming jobs with replay-safe, append-only outputs."""
