@@ -2,13 +2,13 @@
 
 1. Texts are cut before every space that a visible character follows; no
    token spans such a place, so the pieces encode independently.  A task
-   handles its rows in blocks, and each block sends its distinct words, with
-   their place in the block's sorted list, to the tasks that own them by hash.
-2. There a word's rows from all blocks lie together and it is encoded once.
+   handles its rows in blocks.  Each block deals its distinct words into
+   buckets by hash and sends each bucket as one compressed, sorted list.
+2. All blocks' lists of a bucket meet, and each distinct word is encoded once.
 3. The ids go back to the blocks, where they meet the documents as lists of
    places and are put together in order.
 
-A word adds one row per block however often it occurs, so common words can't
+A word adds one entry per block however often it occurs, so common words can't
 fill a task, and the documents cross the network as compressed places instead
 of text.
 
@@ -24,9 +24,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import zstandard
 from pyspark import TaskContext
@@ -34,10 +36,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shoplens.llm.text import gathered, per_batch
+from shoplens.llm.text import gathered, per_batch, utf8
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_UNUSED = "\ud800"  # can't occur in a valid text
+#: A NUL, or a space that another white space or the end follows: such texts are cut one by one.
+_UNEVEN = r"\x00| (?:$|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}])"
+#: Stands between words in a list: half a surrogate pair, which no valid text has.
+_BETWEEN = "\ud800"
 
 
 class Ranks:
@@ -67,115 +72,142 @@ class Ranks:
 
 def cut(text: str) -> list[str]:
     """The text in pieces, cut before each space that a visible character follows."""
-    if re.search(r" (?:\s|$)", text):
-        return [p for p in re.split(r"(?= \S)", text) if p]
-    return [p for p in text.replace(" ", _UNUSED + " ").split(_UNUSED) if p]
+    return [p for p in re.split(r"(?= \S)", text) if p]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[int, list, list[list[str]], list[str]]]:
-    """(key, ids, words by document, sorted distinct words) for every ``chars`` characters or so."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(number of words by text, place of each word among the distinct ones, distinct words).
 
-    def block():
-        known = sorted(set().union(*words))
-        name = f"{TaskContext.get().partitionId()} {number}\n" + "\n".join(known)
-        return xxh64_intdigest(name) >> 1, doc_ids, words, known
-
-    number, doc_ids, words, size = 0, [], [], 0
+    A word is written without the space before it, or else as it is, after a NUL.
+    """
+    odd = pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False)
+    plain = pc.binary_join_element_wise("\0", pc.if_else(pa.array(odd), "", texts), "")
+    found = pc.split_pattern(plain, " ")
+    words, sizes = found.flatten(), pc.list_value_length(found).to_numpy().astype(np.int64)
+    if odd.any():
+        own = [["\0" + p for p in cut(t)] for t in texts.filter(pa.array(odd)).to_pylist()]
+        starts = sizes.cumsum() - sizes
+        sizes[odd] = [len(x) for x in own]
+        starts[odd] = len(words) + np.r_[0, sizes[odd].cumsum()[:-1]]
+        words = pa.concat_arrays([words, pa.array([p for x in own for p in x], words.type)])
+        words = words.take(pa.array(gathered(np.arange(len(words)), starts, sizes)))
+    coded = words.dictionary_encode()
+    return sizes, coded.indices.to_numpy(), coded.dictionary
+
+
+class _Block:
+    """Some documents as places in the list of their distinct words, which is sorted by bucket and word."""
+
+    def __init__(self, number: int, buckets: int, docs: pa.RecordBatch):
+        self.doc_ids = docs["doc_id"]
+        self.sizes, codes, words = _words(docs["text"].cast(pa.string()))
+        bucket = np.fromiter(map(xxh64_intdigest, words.to_pylist()), np.uint64, len(words)) % np.uint64(buckets)
+        order = pc.sort_indices(pa.table({"b": bucket, "w": words}), [("b", "ascending"), ("w", "ascending")]).to_numpy()
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.places, self.words, self.bucket = place[codes], words.take(pa.array(order)), bucket[order]
+        name = f"{TaskContext.get().partitionId()} {number} {len(codes)}"
+        self.key = xxh64_intdigest(name + "".join(self.words.to_pylist())) >> 1
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[_Block]:
+    number = 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            doc_ids.append(doc_id)
-            words.append(cut(text or ""))
-            size += len(text or "")
-            if size >= chars:
-                yield block()
-                number, doc_ids, words, size = number + 1, [], [], 0
-    if doc_ids:
-        yield block()
-
-
-def _distinct(chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for key, _, _, known in _blocks(batches, chars):
-        for at in range(0, len(known), 50_000):
-            some = known[at : at + 50_000]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(len(some), key, np.int64)),
-                    pa.array(np.arange(at, at + len(some), dtype=np.int32)),
-                    pa.array(some, pa.string()),
-                ],
-                ["block", "place", "word"],
-            )
+        start = 0
+        ends = pc.binary_length(batch["text"]).to_numpy().cumsum()
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size)))
+            yield _Block(number, buckets, batch.slice(start, stop - start))
+            start, number = stop, number + 1
+
+
+def _squeezed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=3).compress(data)
+
+
+def _expanded(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
 
 
 def _planes(values: np.ndarray) -> bytes:
     """Compressed 32-bit numbers; bytes of one weight stand together, as the high ones hardly vary."""
-    by_weight = np.ascontiguousarray(values.astype(np.int32).view(np.uint8).reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=3).compress(by_weight.tobytes())
+    return _squeezed(np.ascontiguousarray(values.astype(np.int32).view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    by_weight = np.frombuffer(zstandard.ZstdDecompressor().decompress(planes), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(by_weight.T).view(np.int32).ravel()
-
-
-def _placed(chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for key, doc_ids, words, known in _blocks(batches, chars):
-        place = {w: i for i, w in enumerate(known)}
-        sizes = np.array([len(w) for w in words], np.int64)
-        places = np.fromiter((place[w] for own in words for w in own), np.int32, sizes.sum())
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([key], pa.int64()),
-                pa.array([doc_ids], pa.list_(pa.int64())),
-                pa.array([_planes(sizes)], pa.binary()),
-                pa.array([_planes(places)], pa.binary()),
-            ],
-            ["block", "doc_ids", "sizes", "places"],
-        )
-
-
-def _encoded(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ids of each row's word; rows come sorted by word, and each is encoded when it first comes."""
-    last, ids = None, b""
-    for batch in batches:
-        out = []
-        for word in batch["word"].to_pylist():
-            if word != last:
-                last, ids = word, np.array(ranks.encode(word), np.int32).tobytes()
-            out.append(ids)
-        yield pa.RecordBatch.from_arrays([batch["block"], batch["place"], pa.array(out, pa.binary())], ["block", "place", "ids"])
+    return np.ascontiguousarray(np.frombuffer(_expanded(planes), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
+def _distinct(size: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches, size, buckets):
+        bucket, first = np.unique(block.bucket, return_index=True)
+        lists = np.split(np.array(block.words.to_pylist(), object), first[1:])
+        listed = [_squeezed(_BETWEEN.join(x).encode(errors="surrogatepass")) for x in lists]
+        columns = [pa.array([block.key] * len(bucket), pa.int64()), pa.array(bucket.astype(np.int32)), pa.array(listed, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "words"])
+
+
+def _placed(size: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches, size, buckets):
+        columns = [
+            pa.array([block.key], pa.int64()),
+            pa.array([block.doc_ids.to_pylist()], pa.list_(pa.int64())),
+            pa.array([_planes(block.sizes)], pa.binary()),
+            pa.array([_planes(block.places)], pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "sizes", "places"])
+
+
+def _encoded(ranks: Ranks, bucket: pa.Table) -> pa.Table:
+    """The ids of each block's words of one bucket, encoding each distinct word once."""
+    lists = [_expanded(x).decode(errors="surrogatepass").split(_BETWEEN) for x in bucket["words"].to_pylist()]
+    ids = {w: ranks.encode(w[1:] if w[:1] == "\0" else " " + w) for w in set().union(*lists)}
+    own = [[ids[w] for w in x] for x in lists]
+    columns = {
+        "block": bucket["block"],
+        "bucket": bucket["bucket"],
+        "counts": pa.array([_planes(np.array([len(i) for i in x])) for x in own], pa.binary()),
+        "ids": pa.array([_planes(np.fromiter(chain.from_iterable(x), np.int32)) for x in own], pa.binary()),
+    }
+    return pa.table(columns)
 
 
 def _together(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of every document of a block, from its places and the ids of the block's words."""
-    by_place = words["ids"].take(pa.array(np.argsort(words["place"].to_numpy()))).to_pylist()
-    known = np.frombuffer(b"".join(by_place), np.int32)
-    count = np.array([len(x) // 4 for x in by_place], np.int64)
+    none = np.zeros(0, np.int32)
+    rows = sorted(words.to_pylist(), key=lambda r: r["bucket"])
+    known = np.concatenate([none, *(_numbers(r["ids"]) for r in rows)])
+    count = np.concatenate([none, *(_numbers(r["counts"]) for r in rows)]).astype(np.int64)
     start = count.cumsum() - count
-    out = []
+    out = [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})]
     for row in documents.to_pylist():
-        places, sizes = _numbers(row["places"]), _numbers(row["sizes"])
+        places, sizes = _numbers(row["places"]), _numbers(row["sizes"]).astype(np.int64)
         if len(places) and places.max() >= len(count):
             raise RuntimeError("the documents came in another order when read again; write them to a table first")
         n = count[places]
         ids = gathered(known, start[places], n)
         offsets = np.r_[0, n.cumsum()][np.r_[0, sizes.cumsum()]].astype(np.int32)
-        out.append(
-            pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))})
-        )
-    return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+        out.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": lists}))
+    return pa.concat_tables(out)
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_chars: int = 16_000_000) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16_000_000, buckets: int | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row's whole text.
 
+    ``buckets`` is the number of groups that the corpus's distinct words are
+    dealt into, four to a shuffle partition if not given; each must fit a task.
+
     A null text has no ids, as has an empty one.  Rows keep null and repeated
     ids as they are; other columns are left out.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = texts.mapInArrow(partial(_distinct, block_chars), "block long, place int, word string")
-    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(partial(_encoded, ranks), "block long, place int, ids binary")
-    documents = texts.mapInArrow(partial(_placed, block_chars), "block long, doc_ids array<long>, sizes binary, places binary")
+    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
+    words = texts.mapInArrow(partial(_distinct, block_bytes, buckets), "block long, bucket int, words binary")
+    ids = words.groupBy("bucket").applyInArrow(lambda rows: _encoded(ranks, rows), "block long, bucket int, counts binary, ids binary")
+    documents = texts.mapInArrow(
+        partial(_placed, block_bytes, buckets), "block long, doc_ids array<long>, sizes binary, places binary"
+    )
     return documents.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_together, "doc_id long, ids array<int>")
 
 

@@ -26,16 +26,17 @@ from __future__ import annotations
 
 import re
 from functools import partial
-from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
+from xxhash import xxh64_intdigest
 
-from shoplens.llm.text import WordHashes, per_batch, utf8
+from shoplens.llm.text import per_batch, utf8
 
 WINDOW = 20
 PHRASE = 6
@@ -70,16 +71,26 @@ def _slid(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 class _Texts:
     """The words of several documents in a row, with what is computed from them."""
 
-    def __init__(self, texts: list[bytes], known: WordHashes):
-        self.words = [t.split() for t in texts]
-        self.sizes = np.array([len(w) for w in self.words], np.int64)
-        self.hashes = known.of(list(chain.from_iterable(self.words)))
-        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+        found = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        found = found.combine_chunks() if isinstance(found, pa.ChunkedArray) else found
+        coded = found.flatten().dictionary_encode()
+        hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+        codes = coded.indices.to_numpy()
+        doc = np.repeat(np.arange(len(texts)), pc.list_value_length(found).to_numpy())
+        real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[codes]  # white space at an end gives an empty word
+        self.words, self.doc, self.hashes = coded.dictionary.take(pa.array(codes[real])), doc[real], hashes[codes[real]]
+        self.sizes = np.bincount(self.doc, minlength=len(texts))
         n = max(0, len(self.hashes) - WINDOW + 1)
         #: Whether the window that starts here lies in one document.
         self.whole = self.doc[:n] == self.doc[WINDOW - 1 :] if n else np.zeros(0, bool)
         self.phrases = _runs(self.hashes, PHRASE)
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each document's words that are kept, joined by one space."""
+        ends = np.r_[0, np.bincount(self.doc[kept], minlength=len(self.sizes)).cumsum()]
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.words.filter(pa.array(kept))), pa.scalar(" ", pa.large_string()))
+
     def named(self) -> np.ndarray:
         """The places of the phrases that windows name."""
         width = WINDOW - PHRASE + 1
@@ -95,21 +106,23 @@ class _Texts:
         places = places[~np.isin(self.phrases[places], single)]
         if not len(places):
             return places
-        # One character a word: equal words are equal characters, and chance hits are sorted out later.
-        line = ((self.hashes >> np.uint64(44)).astype(np.uint32) + np.uint32(0x10000)).tobytes().decode("utf-32-le")
+        # Four hexadecimal digits a word: a small alphabet keeps the automaton's nodes small, and
+        # windows that only chance brings here are told apart later.
+        line = (self.hashes >> np.uint64(48)).astype(">u2").tobytes().hex()
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for p in places.tolist():
-            automaton.add_word(line[p : p + PHRASE])
+        for p in places[np.unique(self.phrases[places], return_index=True)[1]].tolist():
+            automaton.add_word(line[4 * p : 4 * (p + PHRASE)])
         automaton.make_automaton()
-        found = np.zeros(len(line) + 1, np.int64)
-        found[np.fromiter((end for end, _ in automaton.iter(line)), np.int64) - PHRASE + 2] = 1
+        ends = np.fromiter((end for end, _ in automaton.iter(line)), np.int64) + 1
+        found = np.zeros(len(self.hashes) + 1, np.int64)
+        found[ends[ends % 4 == 0] // 4 - PHRASE + 1] = 1
         before = found.cumsum()  # occurrences that start before a place
         n = len(self.whole)
         return np.flatnonzero(self.whole & (before[WINDOW - PHRASE + 1 :][:n] > before[:n]))
 
 
-def _count_phrases(known: WordHashes, batch: pa.RecordBatch) -> dict[str, object]:
-    texts = _Texts(batch["text"].to_pylist(), known)
+def _count_phrases(batch: pa.RecordBatch) -> dict[str, object]:
+    texts = _Texts(batch["text"])
     places = texts.named()
     phrase, first, n = np.unique(texts.phrases[places], return_index=True, return_counts=True)
     return {
@@ -129,7 +142,7 @@ def _owned_by(window: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
 
 
 def _suspect_windows(docs: pa.Table, notes: pa.Table) -> pa.Table:
-    texts = _Texts(docs["text"].to_pylist(), WordHashes())
+    texts = _Texts(docs["text"])
     at = texts.suspects(_values(notes, _SINGLE))
     window = _runs(texts.hashes, WINDOW)[at]
     return pa.table({"window": window.view(np.int64), "doc_id": docs["doc_id"].to_numpy()[texts.doc[at]]})
@@ -146,8 +159,7 @@ def _kept_layout(text: bytes, gone: np.ndarray) -> bytes:
 
 
 def _without_repeats(layout: bool, docs: pa.Table, notes: pa.Table) -> pa.Table:
-    raw = docs["text"].to_pylist()
-    texts = _Texts(raw, WordHashes())
+    texts = _Texts(docs["text"])
     at = texts.suspects(_values(notes, _SINGLE))
     gone = np.zeros(len(texts.hashes), bool)
     if len(at):
@@ -161,23 +173,14 @@ def _without_repeats(layout: bool, docs: pa.Table, notes: pa.Table) -> pa.Table:
         np.add.at(change, cut, 1)
         np.add.at(change, cut + WINDOW, -1)
         gone = change[:-1].cumsum() > 0
-    ends = texts.sizes.cumsum()
-    kept, removed = [], []
-    for text, words, end in zip(raw, texts.words, ends.tolist(), strict=True):
-        cut = gone[end - len(words) : end]
-        removed.append(int(cut.sum()))
-        if layout:
-            kept.append(_kept_layout(text, cut) if removed[-1] else text)
-        else:
-            kept.append(b" ".join([w for w, c in zip(words, cut.tolist(), strict=True) if not c] if removed[-1] else words))
-    return pa.table(
-        {
-            "row": docs["row"],
-            "n_words": texts.sizes,
-            "n_removed": pa.array(removed, pa.int64()),
-            "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
-        }
-    )
+    removed = np.bincount(texts.doc[gone], minlength=len(texts.sizes))
+    if layout:
+        cuts = np.split(gone, texts.sizes.cumsum()[:-1])
+        raw = docs["text"].to_pylist()
+        kept = pa.array([_kept_layout(t, c) if n else t for t, c, n in zip(raw, cuts, removed.tolist(), strict=True)], pa.binary())
+    else:
+        kept = texts.joined(~gone)
+    return pa.table({"row": docs["row"], "n_words": texts.sizes, "n_removed": removed, "kept_text": kept.cast(pa.string())})
 
 
 def remove_repeated_passages(docs: DataFrame, layout: bool = False, blocks: int | None = None) -> DataFrame:
@@ -204,7 +207,7 @@ def remove_repeated_passages(docs: DataFrame, layout: bool = False, blocks: int
 
     phrases = per_batch(
         named.select(block.alias("block"), utf8().alias("text")),
-        partial(_count_phrases, WordHashes()),
+        _count_phrases,
         "phrase long, block int, n long",
     )
     single = phrases.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("block").alias("block")).where("n = 1")
