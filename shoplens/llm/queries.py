@@ -7,8 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.adaptive_quality import apply_adaptive_rules
 from shoplens.llm.byte_bpe import Ranks, decode, encode
+from shoplens.llm.co_training import score_quality
+from shoplens.llm.language import identify
 from shoplens.llm.packing import pack
+from shoplens.llm.personal_data import FORMS, find_personal_data, written
+from shoplens.llm.perspectives import rotate_perspectives
 from shoplens.llm.piecewise import compare_neighbours
 from shoplens.llm.repeated_passages import remove_repeated_passages
 from shoplens.llm.simhash import near_duplicates
@@ -34,11 +39,47 @@ def piecewise_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_neighbours(_table(spark, tables_dir, "documents"))
 
 
+def adaptive_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of each document and whether it keeps to the limits of its language and source."""
+    return apply_adaptive_rules(_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data of each form a document has, and where it lies."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("base", _of_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(FORMS)]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def _of_kind(kind: int):
+    return lambda span: span["kind"] == kind
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The co-trained classifier's score of each document, and whether it is kept."""
+    good = [F.col("quality") == 1, F.col("toxic") == 0]
+    scores = score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), good)
+    return scores.withColumn("kept", F.col("score") >= 0.4)
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each conversation written out from every speaker's point of view."""
+    return rotate_perspectives(_table(spark, tables_dir, "conversations"))
+
+
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprints of 3-word shingles and the components that 3 or fewer differing bits link."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from the three quarters of ids that aren't held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify(docs, learn_from=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     placed = pack(_table(spark, tables_dir, "documents"), WordTokens(_vocabulary("word_bpe_49k.json")), end_id=2, tokens=4096)
