@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import per_batch, saved, utf8
+from shoplens.llm.text import per_batch, saved, utf8, word_codes
 
 SYMBOLS = b"#*$%&|<>"
 #: Limits lie this many times the width of the middle half beyond it, and by at least the measure's slack.
@@ -37,13 +37,8 @@ def _measures() -> dict[str, tuple[Column, float | None, float | None]]:
 
 def _measured(batch: pa.RecordBatch) -> dict[str, object]:
     raw = batch["text"].to_pylist()
-    found = pc.ascii_split_whitespace(batch["text"].cast(pa.large_string()))
-    coded = found.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.int64)
-    length = pc.utf8_length(coded.dictionary).to_numpy()
-    doc = np.repeat(np.arange(len(raw)), pc.list_value_length(found).to_numpy())
-    real = length[codes] > 0  # white space at an end gives an empty word
-    codes, doc = codes[real], doc[real]
+    doc, codes, known = word_codes(batch["text"])
+    codes, length = codes.astype(np.int64), pc.utf8_length(known).to_numpy()
     n_words = np.bincount(doc, minlength=len(raw))
 
     repeated = np.zeros(len(codes), bool)

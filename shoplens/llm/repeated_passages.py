@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from xxhash import xxh64_intdigest
 
-from shoplens.llm.text import per_batch, utf8
+from shoplens.llm.text import per_batch, utf8, word_codes
 
 WINDOW = 20
 PHRASE = 6
@@ -72,14 +72,9 @@ class _Texts:
     """The words of several documents in a row, with what is computed from them."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
-        found = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        found = found.combine_chunks() if isinstance(found, pa.ChunkedArray) else found
-        coded = found.flatten().dictionary_encode()
-        hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        codes = coded.indices.to_numpy()
-        doc = np.repeat(np.arange(len(texts)), pc.list_value_length(found).to_numpy())
-        real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[codes]  # white space at an end gives an empty word
-        self.words, self.doc, self.hashes = coded.dictionary.take(pa.array(codes[real])), doc[real], hashes[codes[real]]
+        self.doc, codes, known = word_codes(texts)
+        self.words = known.take(pa.array(codes))
+        self.hashes = np.fromiter(map(xxh64_intdigest, known.to_pylist()), np.uint64, len(known))[codes]
         self.sizes = np.bincount(self.doc, minlength=len(texts))
         n = max(0, len(self.hashes) - WINDOW + 1)
         #: Whether the window that starts here lies in one document.

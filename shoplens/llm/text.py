@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,21 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).cast("binary")
 
 
+_BLANKS = bytes(32 if 9 <= b <= 13 else b for b in range(256))
+_LOWER = _BLANKS.lower()
+
+
+def word_codes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(document of each word, place of each word among the distinct ones, distinct words) of UTF-8 texts in a row."""
+    table = _LOWER if lower else _BLANKS
+    found = pc.split_pattern(pa.array([t.translate(table) for t in texts.to_pylist()], pa.large_binary()).cast(pa.large_string()), " ")
+    coded = found.flatten().dictionary_encode()
+    codes = coded.indices.to_numpy()
+    doc = np.repeat(np.arange(len(texts)), pc.list_value_length(found).to_numpy())
+    real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[codes]  # between two blanks lies an empty word
+    return doc[real], codes[real], coded.dictionary
+
+
 def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The stretches of ``values`` that begin at ``starts``, one after the other."""
     ends = sizes.cumsum()

@@ -16,12 +16,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from shoplens.llm.text import gathered
+from shoplens.llm.text import gathered, word_codes
 
 _PLAIN = re.compile("[\x01-ɏ]+").fullmatch
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
@@ -97,12 +96,9 @@ class WordTokens:
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, number of ids by text) of whole texts, given as UTF-8 bytes."""
-        found = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
-        coded = found.flatten().dictionary_encode()
-        if not len(coded):
+        doc, places, known = word_codes(texts, lower=True)
+        if not len(places):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        ids, sizes = self.words(coded.dictionary.to_pylist())
-        places = coded.indices.to_numpy()
+        ids, sizes = self.words(known.to_pylist())
         n = sizes[places]
-        ends = np.r_[0, n.cumsum()][np.r_[0, pc.list_value_length(found).to_numpy().cumsum()]]
-        return gathered(ids, (sizes.cumsum() - sizes)[places], n), np.diff(ends)
+        return gathered(ids, (sizes.cumsum() - sizes)[places], n), np.bincount(doc, n, len(texts)).astype(np.int64)
