@@ -43,6 +43,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _UNEVEN = r"\x00| (?:$|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}])"
 #: Stands between words in a list: half a surrogate pair, which no valid text has.
 _BETWEEN = "\ud800"
+_STRETCH = 200_000
 
 
 class Ranks:
@@ -61,8 +62,14 @@ class Ranks:
         return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
     @cached_property
-    def tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ids.items()}
+    def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(all tokens' bytes in a row, where each id's begin, how many it has)."""
+        sizes = np.zeros(max(self.ids.values()) + 1, np.int64)
+        for token, rank in self.ids.items():
+            sizes[rank] = len(token)
+        starts = sizes.cumsum() - sizes
+        joined = b"".join(sorted(self.ids, key=self.ids.__getitem__))
+        return np.frombuffer(joined, np.uint8), starts, sizes
 
     @cached_property
     def encode(self):
@@ -184,15 +191,16 @@ def _together(documents: pa.Table, words: pa.Table) -> pa.Table:
         places, sizes = _numbers(row["places"]), _numbers(row["sizes"]).astype(np.int64)
         if len(places) and places.max() >= len(count):
             raise RuntimeError("the documents came in another order when read again; write them to a table first")
-        n = count[places]
-        ids = gathered(known, start[places], n)
-        offsets = np.r_[0, n.cumsum()][np.r_[0, sizes.cumsum()]].astype(np.int32)
+        # A stretch at a time: the places of all ids take several times the memory of the ids.
+        stretches = [places[i : i + _STRETCH] for i in range(0, len(places), _STRETCH)]
+        ids = np.concatenate([none, *(gathered(known, start[p], count[p]) for p in stretches)])
+        offsets = np.r_[0, count[places].cumsum()][np.r_[0, sizes.cumsum()]].astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
         out.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": lists}))
     return pa.concat_tables(out)
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16_000_000, buckets: int | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 8_000_000, buckets: int | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row's whole text.
 
     ``buckets`` is the number of groups that the corpus's distinct words are
@@ -212,8 +220,9 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16_000_000, buckets
 
 
 def _bytes_of(ranks: Ranks, batch: pa.RecordBatch) -> dict[str, object]:
-    token = ranks.tokens.__getitem__
-    decoded = [None if ids is None else b"".join(map(token, ids)) for ids in batch["ids"].to_pylist()]
+    joined, starts, sizes = ranks.table
+    known = (x.values.to_numpy() if x.is_valid else None for x in batch["ids"])
+    decoded = [None if ids is None else gathered(joined, starts[ids], sizes[ids]).tobytes() for ids in known]
     return {"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": decoded}
 
 
