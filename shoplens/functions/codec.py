@@ -11,7 +11,7 @@ white space, is exactly one JSON object whose names are all event fields:
 * missing names are null, so ``{}`` is valid.
 
 The payload is parsed once into a ``VARIANT`` (``try_parse_json``, which is
-strict: double-quoted names only, no trailing garbage) and every check reads
+strict: double-quoted names only) and every check reads
 that value, so decoding stays on the JVM without Python UDFs.
 """
 
@@ -33,6 +33,8 @@ REASON_UNKNOWN_FIELD = "unknown field"
 REASON_WRONG_TYPE = "wrong type"
 REASON_AMOUNT_RANGE = "amount out of range"
 
+# A flat object, then anything but white space.
+_MORE_TEXT = r'^\s*+\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\[\s\S])*+")*+\}\s*+\S'
 _INT_TEXT = r"^-?[0-9]+$"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
@@ -65,8 +67,13 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(value: Column) -> Column:
-    """Strict JSON parse of a binary payload into a VARIANT; null when malformed."""
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(payload_text(value)))
+    """Strict JSON parse of a binary payload into a VARIANT; null when malformed.
+
+    The parser stops after the first value, so text after a flat object is
+    looked for separately; other values are invalid anyway.
+    """
+    text = payload_text(value)
+    return F.when(F.is_valid_utf8(value) & ~text.rlike(_MORE_TEXT), F.try_parse_json(text))
 
 
 def payload_facts(value: Column, parsed: Column) -> list[Column]:
@@ -130,7 +137,9 @@ def _written_number(name: str) -> Column:
     objects: the match is the field's own key and literal.
     """
     pattern = f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'
-    return F.regexp_extract(payload_text(F.col("value")), pattern, 1)
+    written = F.regexp_extract(payload_text(F.col("value")), pattern, 1)
+    # A name written with escapes isn't found; the parsed value then has to do.
+    return F.coalesce(F.nullif(written, F.lit("")), F.try_variant_get("_parsed", f"$.{name}", "string"))
 
 
 def payload_fields() -> list[Column]:

@@ -23,6 +23,7 @@ from shoplens.functions.windows import window_start
 from shoplens.operators.events import distinct_records, drop_null_records
 
 TRACKED_ITEMS = 10_000
+# Users are prefixed before they enter a sketch: the empty string is a user here, but sketches skip it.
 
 
 def distinct_users_estimate(events: DataFrame, size: str, name: str, lg_k: int = 14) -> DataFrame:
@@ -32,7 +33,7 @@ def distinct_users_estimate(events: DataFrame, size: str, name: str, lg_k: int =
     """
     users = drop_null_records(events.select("ts", "user_id"))
     sketches = users.groupBy(window_start("ts", size).alias(name)).agg(
-        F.hll_sketch_agg("user_id", lg_k).alias("_sketch")
+        F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k).alias("_sketch")
     )
     return sketches.select(name, F.hll_sketch_estimate("_sketch").cast("double").alias("estimated_users"))
 
@@ -45,7 +46,7 @@ def daily_users_from_hourly_sketches(events: DataFrame, lg_k: int = 16) -> DataF
     """
     users = drop_null_records(events.select("ts", "user_id"))
     hourly = users.groupBy(window_start("ts", "1 hour").alias("hour")).agg(
-        F.hll_sketch_agg("user_id", lg_k).alias("_sketch")
+        F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k).alias("_sketch")
     )
     daily = hourly.groupBy(window_start("hour", "1 day").alias("period_start")).agg(
         F.hll_union_agg("_sketch").alias("_sketch")

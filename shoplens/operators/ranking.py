@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.windows import window_start
 from shoplens.operators.aggregates import period_user_counts
 from shoplens.operators.events import distinct_records, drop_null_records
-from shoplens.operators.ordered import MAX_ROWS_PER_TASK, running_value
+from shoplens.operators.ordered import running_value
 
 TOP_N = 10
 RECORD_ORDER_COLS = ("ts", "src_partition", "src_offset")
@@ -36,14 +36,8 @@ def _activity_order():
     return [F.col("events").desc(), F.col("last_ts").asc(), F.col("user_id").asc()]
 
 
-def raw_user_days(events: DataFrame, period: str) -> DataFrame:
-    """Raw (period, user) rows, copies included: an upper bound on each group's records."""
-    rows = drop_null_records(events.select("ts", "user_id"))
-    return rows.select(window_start("ts", period).alias("period_start"), "user_id")
-
-
 def rank_users_by_activity(
-    events: DataFrame, period: str = "1 day", max_rows_per_task: int = MAX_ROWS_PER_TASK
+    events: DataFrame, period: str = "1 day"
 ) -> DataFrame:
     """Every (period, user) with its events, last event time and dense distinct rank."""
     counts = period_user_counts(events, period)
@@ -55,8 +49,6 @@ def rank_users_by_activity(
         value=None,
         how="count",
         name="rank",
-        size_source=raw_user_days(events, period).select("period_start"),
-        max_rows_per_task=max_rows_per_task,
     )
     return ranked.select("period_start", "user_id", "events", "last_ts", F.col("rank").cast("int"))
 
@@ -120,7 +112,7 @@ def user_records(events: DataFrame, period: str = "1 day") -> DataFrame:
 
 
 def ever_top_users(
-    events: DataFrame, n: int = TOP_N, period: str = "1 day", max_rows_per_task: int = MAX_ROWS_PER_TASK
+    events: DataFrame, n: int = TOP_N, period: str = "1 day"
 ) -> DataFrame:
     """Every user who at some moment entered a period's running top ``n``.
 
@@ -129,11 +121,11 @@ def ever_top_users(
     the running top ``n`` exactly when fewer than ``n`` users reached ``k``
     records before them.  The user is admitted at the earliest such record.
     """
-    return admissions(user_records(events, period), raw_user_days(events, period), n, max_rows_per_task)
+    return admissions(user_records(events, period), n)
 
 
 def admissions(
-    users: DataFrame, size_source: DataFrame | None, n: int = TOP_N, max_rows_per_task: int = MAX_ROWS_PER_TASK
+    users: DataFrame, n: int = TOP_N
 ) -> DataFrame:
     """:func:`ever_top_users` over prepared :func:`user_records` (shareable with other branches)."""
     if n <= 0:
@@ -147,8 +139,6 @@ def admissions(
         value=None,
         how="count",
         name="k",
-        size_source=size_source,
-        max_rows_per_task=max_rows_per_task,
     )
     place = Window.partitionBy("period_start", "k").orderBy(*order)
     placed = numbered.withColumn("place", F.row_number().over(place)).where(F.col("place") <= n)

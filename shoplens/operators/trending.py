@@ -29,7 +29,6 @@ from shoplens.operators.ranking import (
     TOP_N,
     admissions,
     counts_of_users,
-    raw_user_days,
     top_of_counts,
     user_records,
 )
@@ -65,7 +64,7 @@ def join_slots_within_period(
     deduplication once and reuses the exchange.
     """
     users = user_records(events, period)
-    admitted = admissions(users, raw_user_days(events, period), n)
+    admitted = admissions(users, n)
     slots = _slot_counts(users, slot, period)
     joined = admitted.join(slots, on=["user_id", "period_start"], how="inner").where(
         F.col("slot_end") > F.col("admitted_at")
@@ -136,7 +135,7 @@ def join_latest_tables(
 ) -> DataFrame:
     """Each user's latest admitted period joined with their latest slot, kept when the slot lies in it."""
     users = user_records(events, period)
-    admitted = admissions(users, raw_user_days(events, period), n)
+    admitted = admissions(users, n)
     left = admitted.groupBy("user_id").agg(F.max("period_start").alias("period_start"))
     right = _latest_slot(users, slot)
     period_us = F.lit(duration_micros(period))

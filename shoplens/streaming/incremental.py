@@ -7,9 +7,11 @@ event time of the metric's input so far in that partition, in offset order)
 minus the grace.  The runner here applies that rule exactly, with the same
 batch operators used for history, inside ``foreachBatch``:
 
-1. Drop redelivered copies: within the batch by record identity, and across
-   batches because each partition arrives in offset order, so an offset at or
-   below the partition's committed maximum was already seen.
+1. Drop redelivered copies by record identity, within the batch and against the
+   offsets that earlier batches saw, of which only the touched ranges are read.
+   A windowed metric needs its partitions in offset order to judge lateness; if
+   a record that no batch has seen lies below its partition's last offset, the
+   job stops.
 2. Compute each record's stream time: the staged running maximum of the batch
    (:func:`shoplens.operators.changelog.stream_time`) combined with the
    partition's stream time carried from the previous batch.
@@ -38,6 +40,13 @@ from shoplens.functions.windows import duration_micros
 from shoplens.operators.changelog import accepted_by_window, stream_time
 from shoplens.streaming.store import BatchTable, new_attempt
 
+OFFSET_RANGE_BITS = 20
+
+
+class OutOfOrderError(RuntimeError):
+    """A windowed metric got a new record from before what its partition has delivered."""
+
+
 @dataclass
 class MetricSpec:
     """How one metric consumes typed records.
@@ -71,13 +80,15 @@ class IncrementalMetric:
         self.progress = BatchTable(os.path.join(root, "progress"))
         self.staged = BatchTable(os.path.join(root, "staged"), spec.stage_partition)
         self.output = BatchTable(os.path.join(root, "output"))
+        self.seen = BatchTable(os.path.join(root, "seen"), ("offset_range",))
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of typed records (columns of ``shop_events``), free of copies."""
         spark = records.sparkSession
         attempt = new_attempt()
         previous = self.progress.read(spark, batch_id=batch_id - 1) if batch_id > 0 else None
-        fresh = _fresh_records(records, previous)
+        fresh = self._fresh_records(records, previous, batch_id)
+        self.seen.write(_positions(fresh), batch_id, attempt)
         metric_input = self.spec.select_input(fresh)
         kept = metric_input
         if self.spec.window is not None:
@@ -95,6 +106,22 @@ class IncrementalMetric:
                 self.side_output(side).write(build(this_batch, everything), batch_id, attempt)
         self.progress.write(progress, batch_id, attempt)
 
+    def _fresh_records(self, records: DataFrame, previous: DataFrame | None, batch_id: int) -> DataFrame:
+        """Records that no earlier batch saw (copies within the batch are already gone)."""
+        seen = self.seen.read(records.sparkSession, upto=batch_id - 1) if batch_id > 0 else None
+        if seen is None or previous is None:
+            return records
+        seen = touched(_positions(records), seen, ["offset_range"])
+        fresh = records.join(seen.select("src_partition", "src_offset"), ["src_partition", "src_offset"], "left_anti")
+        if self.spec.window is not None:
+            last = F.broadcast(previous.select("src_partition", "max_offset"))
+            for row in fresh.join(last, "src_partition").where("src_offset < max_offset").limit(1).collect():
+                raise OutOfOrderError(
+                    f"{self.spec.name}: partition {row.src_partition} delivered offset {row.src_offset} after"
+                    f" {row.max_offset}; feed windowed metrics in offset order or in one batch"
+                )
+        return fresh
+
     def side_output(self, name: str) -> BatchTable:
         """An extra table the metric writes per batch (trace lines, for example)."""
         return BatchTable(os.path.join(self.root, name))
@@ -126,13 +153,9 @@ class IncrementalMetric:
         return self.output.latest_per_key(spark, self.spec.key)
 
 
-def _fresh_records(records: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Records past their partition's committed offset (copies within the batch are already gone)."""
-    if previous is None:
-        return records
-    seen = F.broadcast(previous.select("src_partition", F.col("max_offset").alias("_seen")))
-    joined = records.join(seen, on="src_partition", how="left")
-    return joined.where(F.col("_seen").isNull() | (F.col("src_offset") > F.col("_seen"))).drop("_seen")
+def _positions(records: DataFrame) -> DataFrame:
+    offset_range = F.shiftright("src_offset", OFFSET_RANGE_BITS).alias("offset_range")
+    return records.select("src_partition", "src_offset", offset_range)
 
 
 def _drop_late(metric_input: DataFrame, previous: DataFrame | None, window: str, grace) -> DataFrame:

@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def new_attempt() -> str:
@@ -34,21 +35,26 @@ class BatchTable:
     def __init__(self, path: str, partition_cols: tuple[str, ...] = ()):
         self.path = path
         self.partition_cols = tuple(partition_cols)
+        self.schema: StructType | None = None
 
     def write(self, df: DataFrame, batch_id: int, attempt: str) -> None:
         out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).withColumn("attempt", F.lit(attempt))
+        self.schema = out.schema
         out.write.mode("append").partitionBy(*self.partition_cols, "batch_id").parquet(self.path)
 
     def _raw(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            # Only a table without any row may count as empty: a damaged one must not reset a job's state.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None if self.schema is None else spark.createDataFrame([], self.schema)
 
     def read(self, spark: SparkSession, batch_id: int | None = None, upto: int | None = None) -> DataFrame | None:
         """Rows of the latest attempt of each batch (only ``batch_id``, or batches ``<= upto``).
 
-        Returns ``None`` while nothing has been written.
+        Without any row so far it is an empty frame, or ``None`` if this object hasn't written yet either.
         """
         raw = self._raw(spark)
         if raw is None:

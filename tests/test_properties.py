@@ -63,13 +63,12 @@ def running_top_model(records, n):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(events=st.lists(event, min_size=0, max_size=40), n=st.integers(1, 3), staged=st.booleans())
-def test_ever_top_users_matches_running_model(spark, events, n, staged):
+@given(events=st.lists(event, min_size=0, max_size=40), n=st.integers(1, 3))
+def test_ever_top_users_matches_running_model(spark, events, n):
     df, records = _frame(spark, events)
-    limit = 0 if staged else 10**9
     got = {
         (_day(r.period_start.astimezone(dt.timezone.utc)), r.user_id): r.admitted_at.astimezone(dt.timezone.utc)
-        for r in ranking.ever_top_users(df, n, max_rows_per_task=limit).collect()
+        for r in ranking.ever_top_users(df, n).collect()
     }
     assert got == running_top_model(records.values(), n)
 
