@@ -170,7 +170,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, good: list[Column]) -> Dat
 
     Each of ``good`` is a condition on ``labels`` (by ``doc_id``) with a
     classifier of its own; where it is null there is no label.  A condition
-    with fewer than ten labels, or only equal ones, judges nothing.  Null texts,
+    with fewer than ten labels, or only equal ones, judges nothing (score 1).  Null texts,
     languages and sources are classes of their own.  Rows keep null and
     repeated ids as they are.
     """
