@@ -110,8 +110,11 @@ def identify(docs: DataFrame, learn_from: Column) -> DataFrame:
         n[gram] = count
     weights = np.log((1 + n[-1]) / (1 + n[:-1])) + 1
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE)
+    # First the best of each of many parts of a language, then of those: no task gets a whole language.
+    chosen = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("order")).withColumn("part", F.pmod("order", F.lit(64)))
+    for group in (("lang", "part"), ("lang",)):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order", "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= SAMPLE)
     sample = labelled.join(chosen.select("doc_id"), "doc_id", "left_semi").select("lang", "text")
     schema = "lang string, centre array<double>, least double"
     found = sample.groupBy("lang").applyInArrow(lambda rows: _clusters(weights, rows), schema).orderBy("lang").collect()
