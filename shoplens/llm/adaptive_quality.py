@@ -22,6 +22,8 @@ SYMBOLS = b"#*$%&|<>"
 REACH = 3.0
 #: Groups with fewer documents use the next larger group's sketch.
 LEAST_GROUP = 200
+#: Texts measured at a time.
+_ROWS = 512
 
 
 def _measures() -> dict[str, tuple[Column, float | None, float | None]]:
@@ -72,7 +74,7 @@ def apply_adaptive_rules(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string"), F.col("source").cast("string"), utf8().alias("text")
     )
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    rows = saved(per_batch(texts, _measured, f"doc_id long, lang string, source string, {counts}"))
+    rows = saved(per_batch(texts, _measured, f"doc_id long, lang string, source string, {counts}", rows=_ROWS))
     measures = _measures()
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).withColumns({m: v for m, (v, _, _) in measures.items()})

@@ -47,17 +47,21 @@ def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
 
 
 def per_batch(
-    frame: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object] | None], schema: str
+    frame: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object] | None], schema: str, rows: int | None = None
 ) -> DataFrame:
-    """Apply ``work`` to each Arrow batch; it returns the columns of ``schema`` by name."""
+    """Apply ``work`` to each Arrow batch, in pieces of at most ``rows`` rows; it returns the columns of ``schema`` by name.
+
+    Smaller pieces need less memory in ``work``, where a row's result doesn't depend on other rows.
+    """
     arrow = _arrow_schema(frame, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (columns := work(batch)) is not None:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[f.name], f.type) for f in arrow], schema=arrow
-                )
+            for start in range(0, batch.num_rows, rows or batch.num_rows or 1):
+                if (columns := work(batch.slice(start, rows))) is not None:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(columns[f.name], f.type) for f in arrow], schema=arrow
+                    )
 
     return frame.mapInArrow(run, schema)
 
