@@ -7,16 +7,19 @@ are one record delivered more than once and are equal in every column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.codec import invalid_reason, parse_payload, payload_facts, payload_fields
 from shoplens.operators.changelog import latest_by_key
+from shoplens.operators.events import successful_orders_predicate
 from shoplens.sources.tables import EVENT_COLUMNS
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 # Reader group of the metrics application in the offset log.
 METRICS_GROUP = "shop-metrics"
+# Reread stretches of the topic are matched to records by blocks of 2^12 offsets.
+OFFSET_BLOCK_BITS = 12
 
 
 class InvalidPayloadError(RuntimeError):
@@ -57,10 +60,10 @@ def _split(labelled: DataFrame, keep_valid: bool, columns: list) -> DataFrame:
 
 def validate_events(topic: DataFrame) -> DataFrame:
     """Every record labelled valid or invalid, with a reason for invalid ones."""
-    labelled = label_payloads(event_source(topic))
+    labelled = label_payloads(topic.select(*ENVELOPE_COLUMNS))
     return labelled.select(
         "topic", "partition", "offset", F.col("reason").isNull().alias("valid"), "reason"
-    )
+    ).distinct()
 
 
 def typed_events(labelled: DataFrame) -> DataFrame:
@@ -78,8 +81,10 @@ def decode_events(topic: DataFrame) -> DataFrame:
     """Typed events of every valid record, bound like the strict reader.
 
     Invalid records are left out; :func:`quarantine_bad_payloads` lists them.
+    Copies are dropped after decoding, so a filter on the events runs before
+    the shuffle and no raw payload takes part in it.
     """
-    return typed_events(label_payloads(event_source(topic)))
+    return typed_events(label_payloads(topic.select(*ENVELOPE_COLUMNS))).distinct()
 
 
 def quarantined(labelled: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def quarantined(labelled: DataFrame) -> DataFrame:
 
 def quarantine_bad_payloads(topic: DataFrame) -> DataFrame:
     """Every invalid record with its raw key and value and the reason."""
-    return quarantined(label_payloads(event_source(topic)))
+    return quarantined(label_payloads(topic.select(*ENVELOPE_COLUMNS))).distinct()
 
 
 def compact_event_log(topic: DataFrame) -> DataFrame:
@@ -193,3 +198,39 @@ def resume_backlog_events(offsets: DataFrame, topic: DataFrame, group_id: str =
         F.col("offset") >= F.col("start_offset")
     )
     return decode_events(pending.drop("start_offset"))
+
+
+def value_counted_twice(offsets: DataFrame, topic: DataFrame, group_id: str = METRICS_GROUP) -> DataFrame:
+    """Per partition: rewinds of ``group_id``, records it read again, and the order value it counted again.
+
+    The group reads from the partition's start to its first commit, then from
+    each commit to the next if that is higher; a lower one is a rewind.  Only
+    records in stretches read more than once are decoded.
+    """
+    position = ["topic", "partition"]
+    commits = offsets.where(F.col("group_id") == group_id).select(*position, "commit_ts", "committed_offset").distinct()
+    before = F.lag("committed_offset").over(Window.partitionBy(*position).orderBy("commit_ts", "committed_offset"))
+    commits = commits.withColumn("before", before)
+    rewinds = commits.groupBy(*position).agg(F.count(F.when(F.col("committed_offset") < F.col("before"), 1)).alias("rewinds"))
+
+    starts = partition_bounds(topic).select(*position, "first_offset")
+    reads = commits.join(starts, position).withColumn("start", F.coalesce("before", "first_offset"))
+    ends = F.array(F.struct(F.col("start").alias("start"), F.lit(1).alias("change")), F.struct(F.col("committed_offset").alias("start"), F.lit(-1).alias("change")))
+    changes = reads.where(F.col("start") < F.col("committed_offset")).select(*position, F.inline(ends))
+    changes = changes.groupBy(*position, "start").agg(F.sum("change").alias("change"))
+    along = Window.partitionBy(*position).orderBy("start")
+    stretches = changes.select(*position, "start", F.lead("start").over(along).alias("end"), F.sum("change").over(along).alias("reads"))
+    blocks = F.sequence(F.shiftright("start", OFFSET_BLOCK_BITS), F.shiftright(F.col("end") - 1, OFFSET_BLOCK_BITS))
+    stretches = stretches.where(F.col("reads") > 1).withColumn("block", F.explode(blocks))
+
+    records = topic.select(*position, "offset", "value", F.shiftright("offset", OFFSET_BLOCK_BITS).alias("block"))
+    reread = records.join(stretches, [*position, "block"]).where("offset >= start and offset < end")
+    labelled = label_payloads(reread.select(*position, "offset", "value", "reads"))
+    event = F.when(F.col("reason").isNull(), F.struct(*payload_fields())).alias("event")
+    events = labelled.select(*position, "offset", "reads", event).distinct().select(*position, "reads", "event.*")
+    extra = F.when(successful_orders_predicate(), F.col("amount") * (F.col("reads") - 1))
+    again = events.groupBy(*position).agg(F.count(F.lit(1)).alias("reread_records"), F.sum(extra).alias("extra_gmv"))
+    zero = F.lit(0).cast("bigint")
+    return rewinds.join(again, position, "left").select(
+        *position, "rewinds", *[F.coalesce(c, zero).alias(c) for c in ("reread_records", "extra_gmv")]
+    )

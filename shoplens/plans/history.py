@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shoplens.functions.codec import encode_payload
 from shoplens.functions.windows import window_label, window_start_millis
 from shoplens.operators import aggregates as agg
-from shoplens.operators import approx, changelog, events as ev, ranking, trending
+from shoplens.operators import approx, behaviour, changelog, events as ev, ranking, trending
 from shoplens.plans import sinks
-from shoplens.session import use_utc
+from shoplens.session import new_run_dir, use_utc
 from shoplens.sources.tables import read_shop_events
 
 # --- record-level projections and filters -------------------------------------------------
@@ -154,6 +154,13 @@ def product_views_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def next_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the ten products that most users view right after it."""
+    columns = ["src_partition", "src_offset", "ts", "event_name", "user_id", "product_id"]
+    views = ev.filter_product_views(read_shop_events(spark, tables_dir)).select(*columns)
+    return behaviour.next_product_views(ev.distinct_records(views))
+
+
 def gmv_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchandise value of successful orders per delivery location."""
     return agg.gmv_by_location(read_shop_events(spark, tables_dir))
@@ -268,15 +275,23 @@ def top_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- published records ---------------------------------------------------------------------------
 
 
+def _published(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
+    """Write keyed records to a new folder and return what it holds."""
+    path = new_run_dir(spark, name)
+    sinks.write_keyed_records(records, path)
+    return spark.read.schema(records.schema).parquet(path)
+
+
 def keyed_sink_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product-view window counts as (label, 8-byte count) records."""
     use_utc(spark)
-    return sinks.product_view_records(product_views_per_window(spark, tables_dir))
+    return _published(spark, sinks.product_view_records(product_views_per_window(spark, tables_dir)), "product-view-records")
 
 
 def keyed_sink_string(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct-user window counts as decimal-text records."""
-    return sinks.window_count_records(active_users_per_window(spark, tables_dir), "users")
+    records = sinks.window_count_records(active_users_per_window(spark, tables_dir), "users")
+    return _published(spark, records, "active-user-records")
 
 
 def metric_records_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,5 +311,7 @@ def trace_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = read_shop_events(spark, tables_dir)
     joined = trending.join_slots_within_period(events, 10)
     slots = joined.groupBy("slot_start_ms").agg(F.max("slot_events").alias("max_user_events"))
-    return sinks.trace_lines(joined, slots)
+    path = new_run_dir(spark, "trace")
+    sinks.write_text_lines(sinks.trace_lines(joined, slots), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
 

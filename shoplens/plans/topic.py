@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import aggregates as agg
 from shoplens.operators import topic as tp
+from shoplens.operators.behaviour import user_visits as visits_of, weekly_retention as retention_of
 from shoplens.operators.changelog import default_grace, drop_late
 from shoplens.operators.events import PRODUCT_VIEW, distinct_records
 from shoplens.operators.trending import trending_time_slots
 from shoplens.plans import sinks
-from shoplens.session import checkpoint_root, use_utc
+from shoplens.session import checkpoint_root, new_run_dir, use_utc
 from shoplens.sources.tables import read_consumer_offsets, read_event_log, read_shop_events
 
 PRODUCT_VIEWS_WINDOW = "5 seconds"
@@ -88,6 +89,27 @@ def gmv_history_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.groupBy("event_name").agg(F.sum(F.col("amount").cast("bigint")).alias("gmv"))
 
 
+def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of user visits over the landed history plus the raw topic, written to a folder of its own."""
+    columns = ["src_partition", "src_offset", "ts", "user_id", "event_name", "order_status", "amount"]
+    history = distinct_records(read_shop_events(spark, tables_dir).select(*columns))
+    visits = visits_of(history.unionByName(decode_events(spark, tables_dir).select(*columns)))
+    path = f"{new_run_dir(spark, 'user-visits')}/visits"
+    visits.write.parquet(path)
+    return spark.read.schema(visits.schema).parquet(path)
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each week's new users come back in later weeks, over history and raw topic."""
+    live = tp.typed_events(tp.label_payloads(read_event_log(spark, tables_dir)))  # copies change nothing here
+    return retention_of(read_shop_events(spark, tables_dir).select("user_id", "ts").union(live.select("user_id", "ts")))
+
+
+def gmv_counted_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchandise value that the metrics application counted again after rewinds."""
+    return tp.value_counted_twice(read_consumer_offsets(spark, tables_dir), read_event_log(spark, tables_dir))
+
+
 # --- metric jobs over the raw topic: final results ------------------------------------------------
 
 

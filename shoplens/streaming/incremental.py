@@ -99,6 +99,8 @@ class IncrementalMetric:
             this_batch = self.staged.read(spark, batch_id=batch_id)
             everything = self.staged.read(spark, upto=batch_id)
             published = self.spec.publish(this_batch, everything, progress, previous)
+            if self.spec.extra.get("written_once"):
+                published = self.not_yet_written(published, upto=batch_id - 1)
             if self.spec.extra.get("tombstones") and batch_id > 0:
                 published = self._with_tombstones(spark, published, batch_id)
             self.output.write(published, batch_id, attempt)
@@ -122,6 +124,12 @@ class IncrementalMetric:
                 )
         return fresh
 
+    def not_yet_written(self, rows: DataFrame, upto: int | None = None) -> DataFrame:
+        """Rows whose ``written_once`` group isn't in the output yet (as of batch ``upto``)."""
+        group = self.spec.extra["written_once"]
+        written = self.output.read(rows.sparkSession, upto=upto)
+        return rows if written is None else rows.join(written.select(*group).distinct(), group, "left_anti")
+
     def side_output(self, name: str) -> BatchTable:
         """An extra table the metric writes per batch (trace lines, for example)."""
         return BatchTable(os.path.join(self.root, name))
@@ -211,10 +219,13 @@ def epoch_day(ts: Column | str) -> Column:
 
 
 def closed_before(progress: DataFrame | None, grace: str) -> DataFrame | None:
-    """One row: the newest instant (epoch us) before which periods are closed, or None."""
+    """One row: the instant (epoch us) that every partition's stream time has left behind by ``grace``, or None.
+
+    A partition without a stream time can still bring a record for any time.
+    """
     if progress is None:
         return None
-    return progress.agg((F.max("max_ts_us") - F.lit(duration_micros(grace))).alias("closed_until_us"))
+    return progress.agg((F.min(F.coalesce("stream_time_us", F.lit(0))) - F.lit(duration_micros(grace))).alias("closed_until_us"))
 
 
 def run_stream(
