@@ -3,8 +3,9 @@
 E-mail and IP addresses, payment cards and phone numbers are found by form.
 They seed a bootstrap over the corpus: the word before an entity is a pattern,
 and patterns and the identifiers that follow them score each other over a few
-rounds.  A pattern is trusted if most of what follows it is known personal
-data, and an identifier if trusted patterns lead to it.  Those that no form
+rounds.  A pattern is trusted if most of what follows it anywhere, ordinary
+words included, is known personal data, and an identifier if trusted patterns
+lead to it.  Those that no form
 describes, such as account names and customer numbers, are found this way.
 
 All of it is Spark SQL expressions, joins and aggregations.
@@ -36,11 +37,11 @@ TRUSTED = 0.6
 #: Different entities that must follow a pattern before it counts.
 SUPPORT = 3
 
-_SPAN = "array<struct<start: int, kind: int, end: int, value: string, before: string>>"
+_SPAN = "array<struct<start: int, kind: int, end: int, value: string, before: string, word: string>>"
 
 
 def _spans(text: Column, form: str, kind: int) -> Column:
-    """All matches with their place in characters and the word before them."""
+    """All matches with their place in characters, the word before them and the whole word that they begin in."""
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     between = F.split(text, form, -1)
 
@@ -48,12 +49,14 @@ def _spans(text: Column, form: str, kind: int) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         before = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(80)), r"(\S+)\s+$", 1))
+        word = F.regexp_extract(F.concat(pair["value"], F.left(pair["rest"], F.lit(80))), r"^\S+", 0)
         span = F.struct(
-            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"), before.alias("before")
+            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"), before.alias("before"), word.alias("word")
         )
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value")), lambda p: p["value"].isNotNull())
+    rest = F.slice(between, 2, F.size(found) + 1)
+    pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value"), rest.alias("rest")), lambda p: p["value"].isNotNull())
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
     return F.aggregate(pairs, begin, add, lambda done: done["spans"])
 
@@ -94,13 +97,26 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _ordinary_words(texts: DataFrame, patterns: DataFrame, ends: DataFrame, share: int) -> DataFrame:
+    """How many different words, of one in ``share``, follow each of ``patterns`` in ``texts`` without beginning one of ``ends``."""
+    words = texts.select(F.split("text", r"\s+").alias("words"))
+    following = F.slice("words", 2, F.size("words"))
+    pairs = words.select(F.inline(F.arrays_zip(F.col("words").alias("before"), following.alias("word")))).where(f"word <> '' and xxhash64(word) % {share} = 0")
+    pairs = pairs.select(F.lower("before").alias("before"), "word").join(F.broadcast(patterns.select("before")), "before", "left_semi")
+    return pairs.distinct().join(ends.select("s.before", "s.word").distinct(), ["before", "word"], "left_anti").groupBy("before").agg(F.count("*").alias("counted"))
+
+
 def _trusted_patterns(edges: DataFrame) -> DataFrame:
-    """Patterns (the words before) that mostly lead to personal data; ``edges`` are distinct and say which ends are seeds."""
+    """Patterns (the words before) that mostly lead to personal data.
+
+    ``edges`` are distinct and say which ends are seeds and how many
+    ``ordinary`` words follow the pattern besides.
+    """
     scores = edges.where("seed").select("value", F.lit(1.0).alias("score")).distinct()
     for _ in range(ROUNDS):
         scored = edges.join(scores, "value", "left").groupBy("before")
         known = F.sum(F.coalesce("score", F.lit(0.0)))
-        patterns = scored.agg((known / (F.count("*") + 1)).alias("trust"), F.count("score").alias("support"))
+        patterns = scored.agg((known / (F.count("*") + F.max("ordinary") + 1)).alias("trust"), F.count("score").alias("support"))
         patterns = saved(patterns.where((F.col("trust") >= TRUSTED) & (F.col("support") >= SUPPORT)).select("before", "trust"))
         led = edges.join(patterns, "before").groupBy("value").agg(
             (1 - F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999)))))).alias("score")
@@ -129,7 +145,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ends = found.select(F.explode(F.concat("base", "maybe")).alias("s")).where("s.before <> ''")
     edges = saved(ends.groupBy("s.before", "s.value").agg(F.min("s.kind").alias("kind")).select("before", "value", (F.col("kind") < len(FORMS)).alias("seed")))
+    edges = edges.withColumn("ordinary", F.lit(0).cast("long"))
     patterns = _trusted_patterns(edges)
+    # Ordinary words only lower the trust: what fails with none or a few of them counted fails with all, and needs no full count.
+    for share in (32, 1):
+        ordinary = _ordinary_words(docs.select("text"), patterns, ends, share)
+        edges = edges.join(F.broadcast(ordinary), "before", "left").withColumn("ordinary", F.greatest("ordinary", "counted")).drop("counted")
+        edges = saved(edges)
+        patterns = _trusted_patterns(edges)
     more = found.select("doc_id", "text_hash", F.explode("maybe").alias("s")).distinct()
     more = more.join(patterns.select(F.col("before").alias("led_by")), F.expr("s.before = led_by"))
     more = more.groupBy("doc_id", "text_hash").agg(F.collect_list("s").alias("more"))

@@ -54,3 +54,11 @@ def test_contexts_lead_to_new_identifiers(spark):
     got = {r.doc_id: r.text for r in out.collect()}
     assert got[8] == f"{words(90, 4)} reach <identifier> today" and got[9] == texts[9]
     assert all("reach <email> " in got[i] and texts[i].split("part ")[1] in got[i] for i in range(8))
+
+
+def test_ordinary_words_count_against_a_context(spark):
+    texts = [f"{words(i, 4)} with {words(i, 1)}{i}@mail.example, or with {'abcdefgh'[i]}ly call +1 815 555 34{i}0" for i in range(8)]
+    texts += ["with order#77100 today", "call user#4471x today"]
+    docs = documents(spark, texts)
+    got = {r.doc_id: [s.value for s in r.spans] for r in find_personal_data(docs).where("doc_id >= 8").collect()}
+    assert got == {8: [], 9: ["user#4471x"]}
