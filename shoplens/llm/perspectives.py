@@ -8,10 +8,10 @@ the assistant says then is to be learned.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import per_batch
+from shoplens.llm.text import per_batch, saved
 
 #: Roles that set the scene: they keep their role and don't speak for themselves.
 SCENE = ("system",)
@@ -35,22 +35,51 @@ def render(turns: list[tuple[str, str]], speaker: str) -> tuple[str, list[tuple[
 
 
 def _rendered(batch: pa.RecordBatch) -> dict[str, object]:
-    out: dict[str, list] = {c: [] for c in ("conv_id", "part", "speaker", "n_turns", "text", "learned")}
+    out: dict[str, list] = {c: [] for c in ("conv_id", "part", "speaker", "n_turns", "text", "learned", "offset", "repeated")}
     for row in batch.to_pylist():
         turns = [(t["role"], t["text"]) for t in row["turns"]]
+        scene = [(t["role"], t["text"]) for t in row["scene"] or () if t["place"] < row["offset"]]
+        repeated = len(render(scene, "")[0])
         for speaker in row["speakers"]:
-            text, spans = render(turns, speaker)
-            values = (row["conv_id"], row["part"], speaker, len(turns), text, [{"start": a, "end": b} for a, b in spans])
+            text, spans = render(scene + turns, speaker)
+            learned = [{"start": a, "end": b} for a, b in spans]
+            values = (row["conv_id"], row["part"], speaker, len(turns), text, learned, row["offset"], repeated)
             for column, value in zip(out.values(), values, strict=True):
                 column.append(value)
     return out
 
 
-def rotate_perspectives(conversations: DataFrame, part_turns: int = 256) -> DataFrame:
-    """One row a conversation, speaker and part of ``part_turns`` turn numbers.
+def _placed(rows: DataFrame) -> DataFrame:
+    """Each turn with its ``place`` in the conversation and the characters ``ahead`` of it.
 
-    ``conv_id``, ``part``, ``speaker``, ``n_turns``, ``text`` and ``learned``
-    (spans of characters).  All but endless conversations have one part.
+    Turns are sorted over all tasks and counted by block, so an endless conversation isn't left to one task.
+    """
+    order = ["turn", "role", "text"]
+    rows = saved(rows.repartitionByRange("conv_id", *order).withColumn("block", F.spark_partition_id()))
+    chars = F.length("text").cast("long")
+    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.sum(chars).alias("chars"))
+    blocks = blocks.select(
+        F.col("conv_id").alias("of"), F.col("block").alias("of_block"),
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("n", "chars")],
+    )
+    inside = Window.partitionBy("conv_id", "block").orderBy(*order)
+    place = F.col("n_before") + F.row_number().over(inside) - 1
+    ahead = F.col("chars_before") + F.sum(chars).over(inside.rowsBetween(Window.unboundedPreceding, 0)) - chars
+    joined = rows.join(blocks, F.expr("conv_id <=> of and block = of_block"))
+    return joined.select("conv_id", *order, place.alias("place"), ahead.alias("ahead"))
+
+
+def rotate_perspectives(conversations: DataFrame, part_turns: int = 256, part_chars: int = 1 << 20) -> DataFrame:
+    """One row a conversation, speaker and part.
+
+    ``conv_id``, ``part``, ``speaker``, ``n_turns``, ``text``, ``learned``
+    (spans of characters), ``offset`` (turns of the conversation before this
+    part) and ``repeated``.  All but endless conversations have one part; a new
+    one begins after every ``part_turns`` turns and every ``part_chars``
+    characters, and part numbers may have gaps.  A later part begins with the
+    scene-setting turns before it, each text once, in ``repeated`` characters:
+    without these, a speaker's parts in order are the whole dialogue.
 
     Equal rows count once.  Turns with the same number follow each other by
     role and text.  A null or blank role is ``unnamed``, a null text empty, a
@@ -60,9 +89,16 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = 256) -> Data
     role = F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit(UNNAMED))
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1).cast("long"))
     rows = conversations.select("conv_id", turn.alias("turn"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    part = F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")
-    parts = rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    speakers = rows.where(~F.col("role").isin(*SCENE)).groupBy(F.col("conv_id").alias("of")).agg(F.sort_array(F.collect_set("role")).alias("speakers"))
-    joined = parts.join(speakers, F.expr("conv_id <=> of")).select(F.col("conv_id").cast("long").alias("conv_id"), "part", "speakers", "turns")
+    rows = saved(_placed(rows))
+    part = (F.floor(F.col("place") / part_turns) + F.floor(F.col("ahead") / part_chars)).alias("part")
+    turns = F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
+    parts = rows.groupBy("conv_id", part).agg(turns, F.min("place").alias("offset"))
+    sets_scene = F.col("role").isin(*SCENE)
+    speakers = rows.where(~sets_scene).groupBy(F.col("conv_id").alias("of")).agg(F.sort_array(F.collect_set("role")).alias("speakers"))
+    scene = rows.where(sets_scene).groupBy("conv_id", "role", "text").agg(F.min("place").alias("place"))
+    scene = scene.groupBy(F.col("conv_id").alias("scene_of")).agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("scene"))
+    joined = parts.join(speakers, F.expr("conv_id <=> of")).join(scene, F.expr("conv_id <=> scene_of"), "left")
+    joined = joined.select(F.col("conv_id").cast("long").alias("conv_id"), "part", "offset", "speakers", "scene", "turns")
     spans = "array<struct<start: int, end: int>>"
-    return per_batch(joined, _rendered, f"conv_id long, part long, speaker string, n_turns long, text string, learned {spans}")
+    schema = f"conv_id long, part long, speaker string, n_turns long, text string, learned {spans}, offset long, repeated long"
+    return per_batch(joined, _rendered, schema)

@@ -66,3 +66,19 @@ def test_every_speaker_gets_the_dialogue(spark):
     assert [text[s.start : s.end] for s in got["bob"].learned] == ["Hello<|end|>\n"]
     assert rotate_perspectives(chats.where("false")).count() == 0
     assert len(rotate_perspectives(chats, part_turns=2).where("speaker = 'ann'").collect()) == 2
+
+
+def test_parts_of_a_long_dialogue_keep_the_scene_and_join(spark):
+    turns = [("system", "Be kind.")] + [(("ann", "bob")[i % 2], f"word {i}") for i in range(9)]
+    rows = [(c, first + i * step, *t) for c, first, step in ((1, 0, 1), (2, 254, 1), (3, 10**12, 999)) for i, t in enumerate(turns)]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole = {(r.conv_id, r.speaker): r.text for r in rotate_perspectives(chats).collect()}
+    assert len(whole) == 6 == rotate_perspectives(chats).count()
+    for limits in ({"part_turns": 4}, {"part_chars": 20}):
+        parts = sorted(rotate_perspectives(chats, **limits).collect(), key=lambda r: r.offset)
+        assert len(parts) > 12 and all(r.text.startswith("<|system|>\nBe kind.") for r in parts)
+        assert all(r.text[s.start : s.end].startswith("word") for r in parts for s in r.learned)
+        for (conv, speaker), text in whole.items():
+            own = [r for r in parts if (r.conv_id, r.speaker) == (conv, speaker)]
+            assert "".join(r.text[r.repeated :] for r in own) == text
+            assert [r.offset for r in own] == [sum(q.n_turns for q in own[:i]) for i in range(len(own))]
