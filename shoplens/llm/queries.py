@@ -12,11 +12,13 @@ from shoplens.llm.byte_bpe import Ranks, decode, encode
 from shoplens.llm.co_training import score_quality
 from shoplens.llm.language import identify
 from shoplens.llm.packing import pack
+from shoplens.llm.periodic_runs import RUN, find_runs
 from shoplens.llm.personal_data import FORMS, find_personal_data, written
 from shoplens.llm.perspectives import rotate_perspectives
 from shoplens.llm.piecewise import compare_neighbours
 from shoplens.llm.repeated_passages import remove_repeated_passages
 from shoplens.llm.simhash import near_duplicates
+from shoplens.llm.similar_vectors import similar_vectors
 from shoplens.llm.word_tokens import WordTokens
 
 
@@ -97,3 +99,27 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each of ``docs`` has, the one that repeats most often, and digests of all and of what is left."""
+    found = find_runs(docs)
+    # The most repeats first; of equally many the earliest start, then the shortest period.  Runs come in that order.
+    def better(best, run):
+        ahead = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | ahead, run).otherwise(best)
+
+    best = F.aggregate("runs", F.lit(None).cast(RUN), better)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * best.length div best.period").alias("exponent_milli")
+    return rows.select("doc_id", "n_runs", "best.*", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links at cosine 0.93 within its label, and whether it is the one to keep of those joined by links."""
+    found = similar_vectors(_table(spark, tables_dir, "embeddings"), least=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
