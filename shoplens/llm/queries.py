@@ -19,6 +19,7 @@ from shoplens.llm.piecewise import compare_neighbours
 from shoplens.llm.repeated_passages import remove_repeated_passages
 from shoplens.llm.simhash import near_duplicates
 from shoplens.llm.similar_vectors import similar_vectors
+from shoplens.llm.source_divergence import source_divergence
 from shoplens.llm.word_tokens import WordTokens
 
 
@@ -123,3 +124,8 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links at cosine 0.93 within its label, and whether it is the one to keep of those joined by links."""
     found = similar_vectors(_table(spark, tables_dir, "embeddings"), least=0.93)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source is from that of the others, and which terms set it apart."""
+    return source_divergence(_table(spark, tables_dir, "documents"), least_docs=10, top=10)

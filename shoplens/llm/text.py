@@ -31,7 +31,11 @@ _LOWER = _BLANKS.lower()
 
 def word_codes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(document of each word, place of each word among the distinct ones, distinct words) of UTF-8 texts in a row."""
-    table = _LOWER if lower else _BLANKS
+    return codes_after(texts, _LOWER if lower else _BLANKS)
+
+
+def codes_after(texts: pa.Array | pa.ChunkedArray, table: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The same for whatever lies between spaces once ``table`` has replaced each byte."""
     found = pc.split_pattern(pa.array([t.translate(table) for t in texts.to_pylist()], pa.large_binary()).cast(pa.large_string()), " ")
     coded = found.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
