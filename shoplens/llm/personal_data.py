@@ -14,6 +14,7 @@ All of it is Spark SQL expressions, joins and aggregations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,28 +38,64 @@ TRUSTED = 0.6
 #: Different entities that must follow a pattern before it counts.
 SUPPORT = 3
 
-_SPAN = "array<struct<start: int, kind: int, end: int, value: string, before: string, word: string>>"
+#: Most patterns that all tasks get at once to count the words after them.
+SENT_PATTERNS = 100_000
+
+_FOUND = "array<struct<start: int, kind: int, end: int, value: string, before: string, word: string>>"
+_SPAN = "array<struct<start: int, kind: int, end: int>>"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column], first: int = 0) -> Column:
+    """What ``combine`` makes of ``first`` and all numbers before each one, and at the end of all of them.
+
+    A list can only grow by copying it.  So this goes by stretches of about the
+    root of the list's length, and a text with very many matches takes no quadratic time.
+    """
+
+    def grow(done: Column, number: Column) -> Column:
+        return F.concat(done, F.array(combine(F.element_at(done, -1), number)))
+
+    def by_stretch(numbers: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(numbers))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(numbers), width)
+        own = F.transform(starts, lambda s: F.aggregate(F.slice(numbers, s, width), F.array(F.lit(first)), grow))
+        return _bound(own, joined)
+
+    def joined(own: Column) -> Column:
+        before = F.aggregate(own, F.array(F.lit(first)), lambda done, o: grow(done, F.element_at(o, -1)))
+        rest = _bound(before, lambda b: F.flatten(F.transform(own, lambda o, i: F.transform(F.slice(o, 2, F.size(o)), lambda x: combine(F.get(b, i), x)))))
+        return F.concat(F.array(F.lit(first)), rest)
+
+    return F.when(F.size(numbers) == 0, F.array(F.lit(first))).otherwise(_bound(numbers, by_stretch))
 
 
 def _spans(text: Column, form: str, kind: int) -> Column:
     """All matches with their place in characters, the word before them and the whole word that they begin in."""
-    found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
-    between = F.split(text, form, -1)
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
+    def span(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair["gap"])
         before = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(80)), r"(\S+)\s+$", 1))
         word = F.regexp_extract(F.concat(pair["value"], F.left(pair["rest"], F.lit(80))), r"^\S+", 0)
-        span = F.struct(
+        end = start + F.length(pair["value"])
+        return F.struct(
             start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"), before.alias("before"), word.alias("word")
         )
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    rest = F.slice(between, 2, F.size(found) + 1)
-    pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value"), rest.alias("rest")), lambda p: p["value"].isNotNull())
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(pairs, begin, add, lambda done: done["spans"])
+    def placed(pairs: Column) -> Column:
+        sizes = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"]))
+        return _bound(_running(sizes, lambda a, b: a + b), lambda at: F.transform(pairs, lambda p, i: span(p, F.get(at, i))))
+
+    def between(gaps: Column) -> Column:
+        found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
+        pairs = F.arrays_zip(gaps.alias("gap"), found.alias("value"), F.slice(gaps, 2, F.size(gaps)).alias("rest"))
+        return _bound(F.filter(pairs, lambda p: p["value"].isNotNull()), placed)
+
+    return _bound(F.split(text, form, -1), between)
 
 
 def _digits(value: Column) -> Column:
@@ -87,8 +124,21 @@ def _checked(kind: str) -> Callable[[Column], Column]:
     return lambda span: _real(kind, span["value"])
 
 
-def _apart_from_base(span: Column) -> Column:
-    return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+def _apart(base: Column, maybe: Column) -> Column:
+    """Spans of ``maybe`` that touch none of ``base``: in the order of all, no earlier one ends, and no later one starts, inside."""
+
+    def apart(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s["kind"] < len(FORMS), s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["kind"] < len(FORMS), -s["start"]).otherwise(-(2**31) + 1))
+        return _bound(_running(ends, F.greatest), lambda e: _bound(_running(starts, F.greatest, -(2**31) + 1), lambda s: free(spans, e, s)))
+
+    def free(spans: Column, ended: Column, starting: Column) -> Column:
+        last = F.size(spans) - 1
+        return F.filter(
+            spans, lambda s, i: (s["kind"] == len(FORMS)) & (F.get(ended, i) <= s["start"]) & (-F.get(starting, last - i) >= s["end"])
+        )
+
+    return _bound(F.array_sort(F.concat(base, maybe)), apart)
 
 
 def written(spans: Column) -> Column:
@@ -98,12 +148,18 @@ def written(spans: Column) -> Column:
 
 
 def _ordinary_words(texts: DataFrame, patterns: DataFrame, ends: DataFrame, share: int) -> DataFrame:
-    """How many different words, of one in ``share``, follow each of ``patterns`` in ``texts`` without beginning one of ``ends``."""
+    """How many different words, of one in ``share``, follow each of ``patterns`` in ``texts`` without beginning one of ``ends``.
+
+    The patterns are sent to all tasks, ``SENT_PATTERNS`` at a time.
+    """
     words = texts.select(F.split("text", r"\s+").alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = words.select(F.inline(F.arrays_zip(F.col("words").alias("before"), following.alias("word")))).where(f"word <> '' and xxhash64(word) % {share} = 0")
-    pairs = pairs.select(F.lower("before").alias("before"), "word").join(F.broadcast(patterns.select("before")), "before", "left_semi")
-    return pairs.distinct().join(ends.select("s.before", "s.word").distinct(), ["before", "word"], "left_anti").groupBy("before").agg(F.count("*").alias("counted"))
+    pairs = pairs.select(F.lower("before").alias("before"), "word")
+    parts = -(-patterns.count() // SENT_PATTERNS) or 1
+    asked = [patterns.where(f"pmod(xxhash64(before), {parts}) = {part}").select("before") for part in range(parts)]
+    after = reduce(DataFrame.union, [pairs.join(F.broadcast(some), "before", "left_semi") for some in asked])
+    return after.distinct().join(ends.select("s.before", "s.word").distinct(), ["before", "word"], "left_anti").groupBy("before").agg(F.count("*").alias("counted"))
 
 
 def _trusted_patterns(edges: DataFrame) -> DataFrame:
@@ -129,19 +185,18 @@ def _trusted_patterns(edges: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``base`` (spans found by form) and ``spans`` (these and those found by context).
 
-    Spans have ``start``, ``end`` (in characters, end exclusive), ``kind`` (a
-    place in ``KINDS``), ``value`` and the word ``before``, and are sorted by
-    place.  A null text is empty and has none.  ``text_hash`` tells rows apart
+    Spans have ``start``, ``kind`` (a place in ``KINDS``) and ``end`` (places
+    count characters, the end is exclusive), and are sorted by place.  A null text is empty and has none.  ``text_hash`` tells rows apart
     that share a ``doc_id``; equal rows give equal rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    none = F.array().cast(_SPAN)
+    none = F.array().cast(_FOUND)
     forms = {k: F.when(F.contains("text", F.lit(_NEEDS[k])), _spans(F.col("text"), f, i)).otherwise(none) for i, (k, f) in enumerate(FORMS.items())}
     rows = rows.withColumns(forms | {"maybe": _spans(F.col("text"), IDENTIFIER, len(FORMS))})
     base = F.concat(*[F.filter(k, _checked(k)) for k in FORMS])
     rows = rows.select("doc_id", "text_hash", F.array_sort(base).alias("base"), "maybe")
-    found = saved(rows.withColumn("maybe", F.filter("maybe", _apart_from_base)))
+    found = saved(rows.withColumn("maybe", _apart(F.col("base"), F.col("maybe"))))
 
     ends = found.select(F.explode(F.concat("base", "maybe")).alias("s")).where("s.before <> ''")
     edges = saved(ends.groupBy("s.before", "s.value").agg(F.min("s.kind").alias("kind")).select("before", "value", (F.col("kind") < len(FORMS)).alias("seed")))
@@ -150,15 +205,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     # Ordinary words only lower the trust: what fails with none or a few of them counted fails with all, and needs no full count.
     for share in (32, 1):
         ordinary = _ordinary_words(docs.select("text"), patterns, ends, share)
-        edges = edges.join(F.broadcast(ordinary), "before", "left").withColumn("ordinary", F.greatest("ordinary", "counted")).drop("counted")
+        edges = edges.join(ordinary, "before", "left").withColumn("ordinary", F.greatest("ordinary", "counted")).drop("counted")
         edges = saved(edges)
         patterns = _trusted_patterns(edges)
     more = found.select("doc_id", "text_hash", F.explode("maybe").alias("s")).distinct()
     more = more.join(patterns.select(F.col("before").alias("led_by")), F.expr("s.before = led_by"))
-    more = more.groupBy("doc_id", "text_hash").agg(F.collect_list("s").alias("more"))
+    more = more.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("s.start", "s.kind", "s.end")).alias("more"))
     more = more.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"), "more")
-    joined = found.join(more, F.expr("doc_id <=> of and text_hash = of_hash"), "left")
-    spans = F.array_sort(F.concat("base", F.coalesce("more", none)))
+    placed = found.select("doc_id", "text_hash", F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("base"))
+    joined = placed.join(more, F.expr("doc_id <=> of and text_hash = of_hash"), "left")
+    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(_SPAN))))
     return joined.select("doc_id", "text_hash", "base", spans.alias("spans"))
 
 
@@ -166,11 +222,17 @@ def masked(text: Column, spans: Column) -> Column:
     """The text with every span written as its kind in angle brackets; overlapping spans become one."""
     names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
 
-    def add(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        gap = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(new, F.concat(done["out"], gap, F.get(names, span["kind"]))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
+    def piece(wide: Column, start: Column, size: Column) -> Column:
+        """Characters of the text by place: four bytes each, as finding one in UTF-8 means to count from the start."""
+        return F.decode(F.substring(wide, 4 * start + 1, 4 * size), "UTF-32")
+
+    def written_out(wide: Column, done: Column) -> Column:
+        def one(span: Column, i: Column) -> Column:
+            gap = piece(wide, F.get(done, i), span["start"] - F.get(done, i))
+            return F.when(span["start"] >= F.get(done, i), F.concat(gap, F.get(names, span["kind"]))).otherwise("")
+
+        end = F.element_at(done, -1)
+        return F.concat(F.array_join(F.transform(spans, one), ""), piece(wide, end, F.length(text) - end))
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, begin, add, lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)))
+    ends = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return _bound(F.encode(text, "UTF-32"), lambda wide: _bound(ends, lambda done: written_out(wide, done)))

@@ -78,9 +78,10 @@ class WordTokens:
                     own = [low[:-1], low[-1]]
                 else:
                     own = _PARTS(low)
-                parts += own
-                counts.append(len(own))
-                plain.append(i)
+                if own:  # a lone no-break space has no parts
+                    parts += own
+                    counts.append(len(own))
+                    plain.append(i)
             elif word:
                 others[i] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
         ids = encoding.encode_to_numpy("\0".join([*parts, ""]), disallowed_special=())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -33,6 +34,16 @@ def check(rows, expected, tokens, segments, loss):
     return padding
 
 
+def test_words_of_white_space_alone_have_no_ids():
+    tokenizer, tokens = Tokenizer.from_file(VOCABULARY), WordTokens(VOCABULARY)
+    texts = ["\u00a0", "\u00a0 hello world", "\u0085 \u00a0", "a \u00a0 b\u00a0c", "\u3000", ""]
+    for some in [*[[t] for t in texts], texts]:
+        ids, sizes = tokens.texts(pa.array([t.encode() for t in some]))
+        expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+        assert sizes.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == sum(expected, [])
+
+
 def test_every_id_once_without_padding(spark):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     texts = odd_texts() + [words(i, i % 300) for i in range(300)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -60,5 +61,22 @@ def test_ordinary_words_count_against_a_context(spark):
     texts = [f"{words(i, 4)} with {words(i, 1)}{i}@mail.example, or with {'abcdefgh'[i]}ly call +1 815 555 34{i}0" for i in range(8)]
     texts += ["with order#77100 today", "call user#4471x today"]
     docs = documents(spark, texts)
-    got = {r.doc_id: [s.value for s in r.spans] for r in find_personal_data(docs).where("doc_id >= 8").collect()}
+    rows = find_personal_data(docs).where("doc_id >= 8").collect()
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in rows}
     assert got == {8: [], 9: ["user#4471x"]}
+
+
+def test_a_text_of_very_many_numbers_takes_seconds(spark):
+    text = " ".join(f"ref{i}é +1 815 555 {i % 9000 + 1000}" for i in range(100_000))
+    docs = documents(spark, [text])
+    started = time.monotonic()
+    found = docs.join(find_personal_data(docs), "doc_id").select("spans", masked(F.col("text"), F.col("spans")).alias("text"))
+    (row,) = found.collect()
+    assert time.monotonic() - started < 60
+    assert len(row.spans) == 100_000 and row.text == " ".join(f"ref{i}é <phone>" for i in range(100_000))
+
+
+def test_overlapping_spans_are_masked_once(spark):
+    spans = "array(named_struct('start', 1, 'kind', 0, 'end', 5), named_struct('start', 3, 'kind', 1, 'end', 4), named_struct('start', 5, 'kind', 2, 'end', 6))"
+    rows = spark.sql(f"select '😀bcdefé' text, {spans} spans").union(spark.sql(f"select 'none', slice({spans}, 1, 0)"))
+    assert [r.t for r in rows.select(masked(F.col("text"), F.col("spans")).alias("t")).collect()] == ["😀<email><card>é", "none"]
