@@ -5,6 +5,10 @@ table.  Each stage takes ``(spark, docs, tables_dir)`` and returns documents
 with the same columns, the last one the pieces of packed sequences.  What a
 stage returns is written as Parquet before the next one reads it, so a lost
 executor or a restart never goes back further than one stage.
+
+A document without an id gets one from its text in the first two stages.  Rows
+that share an id count as one document and stay or go together, but rows that
+also share the text are near copies of each other, so one of them stays.
 """
 
 from __future__ import annotations
@@ -31,18 +35,27 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``COLUMNS`` with an id in every row; those made from texts lie above all others."""
+    own = F.expr("shiftleft(1L, 62) + shiftrightunsigned(xxhash64(text), 2)")
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), own)).select(*COLUMNS)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier takes for well written and not toxic."""
+    docs = _named(docs)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     scores = score_quality(docs, labels, [F.col("quality") == 1, F.col("toxic") == 0])
     rejected = scores.where(F.col("score") < LEAST_SCORE).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*COLUMNS)
+    return docs.join(rejected, "doc_id", "left_anti")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document by id of every group that SimHash links."""
+    docs = _named(docs)
     copies = near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
