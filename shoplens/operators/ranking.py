@@ -20,7 +20,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.windows import window_start
@@ -32,7 +32,8 @@ TOP_N = 10
 RECORD_ORDER_COLS = ("ts", "src_partition", "src_offset")
 
 
-def _activity_order():
+def activity_order() -> list[Column]:
+    """More events first, then who reached the count first, then by id."""
     return [F.col("events").desc(), F.col("last_ts").asc(), F.col("user_id").asc()]
 
 
@@ -45,7 +46,7 @@ def rank_users_by_activity(
         counts,
         group=["period_start"],
         levels=[-F.col("events"), F.date_trunc("second", "last_ts")],
-        order=_activity_order(),
+        order=activity_order(),
         value=None,
         how="count",
         name="rank",
@@ -69,7 +70,7 @@ def top_of_counts(counts: DataFrame, n: int = TOP_N) -> DataFrame:
         return counts.select(
             "period_start", "user_id", "events", "last_ts", F.lit(None).cast("int").alias("rank")
         ).where(F.lit(False))
-    w = Window.partitionBy("period_start").orderBy(*_activity_order())
+    w = Window.partitionBy("period_start").orderBy(*activity_order())
     return (
         counts.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)

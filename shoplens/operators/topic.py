@@ -47,6 +47,12 @@ def label_payloads(records: DataFrame) -> DataFrame:
     return facts.withColumn("reason", invalid_reason(F.col("value")))
 
 
+def fail_on_invalid(labelled: DataFrame) -> DataFrame:
+    """The labelled records, but an invalid one stops whatever job reads it."""
+    place = F.concat_ws(" ", F.lit("invalid payload at"), "topic", "partition", "offset", F.lit("-"), "reason")
+    return labelled.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(place).cast("string")))
+
+
 def _split(labelled: DataFrame, keep_valid: bool, columns: list) -> DataFrame:
     """Keep valid (or invalid) rows as ``columns``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.codec import encode_payload
 from shoplens.functions.windows import window_label, window_start_millis
 from shoplens.operators import aggregates as agg
-from shoplens.operators import approx, behaviour, changelog, events as ev, ranking, trending
+from shoplens.operators import approx, behaviour, changelog, events as ev, list_changelog, ranking, trending
 from shoplens.plans import sinks
 from shoplens.session import new_run_dir, use_utc
 from shoplens.sources.tables import read_shop_events
@@ -315,3 +315,13 @@ def trace_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_text_lines(sinks.trace_lines(joined, slots), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
+
+
+def top_users_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's ten most active users as published again after every record."""
+    return list_changelog.top_users_changelog(read_shop_events(spark, tables_dir))
+
+
+def flatten_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per user of every published top list."""
+    return list_changelog.flatten_lists(top_users_changelog(spark, tables_dir))
