@@ -64,10 +64,22 @@ def _split(labelled: DataFrame, keep_valid: bool, columns: list) -> DataFrame:
     return labelled.select(F.inline(F.when(wanted, F.array(F.struct(*columns))).otherwise(F.array())))
 
 
-def validate_events(topic: DataFrame) -> DataFrame:
-    """Every record labelled valid or invalid, with a reason for invalid ones."""
+def checked(topic: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """The labelled records of the topic.
+
+    An invalid one stops whatever job reads them.  With ``quarantine``, a new
+    folder, invalid records are written there first and stop nothing.
+    """
     labelled = label_payloads(topic.select(*ENVELOPE_COLUMNS))
-    return labelled.select(
+    if quarantine is None:
+        return fail_on_invalid(labelled)
+    quarantined(labelled).distinct().write.parquet(quarantine)
+    return labelled
+
+
+def validate_events(topic: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Every record labelled valid or invalid, with a reason for invalid ones; see :func:`checked` for ``quarantine``."""
+    return checked(topic, quarantine).select(
         "topic", "partition", "offset", F.col("reason").isNull().alias("valid"), "reason"
     ).distinct()
 
@@ -103,6 +115,18 @@ def quarantine_bad_payloads(topic: DataFrame) -> DataFrame:
     return quarantined(label_payloads(topic.select(*ENVELOPE_COLUMNS))).distinct()
 
 
+def without_erased_users(events: DataFrame, topic: DataFrame) -> DataFrame:
+    """``events`` but for those that a tombstone deletes.
+
+    A tombstone is a record with a key and no value.  It deletes what the user
+    of that id, byte for byte, did up to its time, in any partition.
+    """
+    tombstones = topic.where("value is null and key is not null").groupBy(F.col("key").alias("erased_user"))
+    tombstones = tombstones.agg(F.max("timestamp").alias("erased_until"))
+    marked = events.join(tombstones, F.col("user_id").cast("binary") == F.col("erased_user"), "left")
+    return marked.where("erased_until is null or ts > erased_until").drop("erased_user", "erased_until")
+
+
 def compact_event_log(topic: DataFrame) -> DataFrame:
     """Log compaction: the latest record per (topic, partition, key); tombstones delete.
 

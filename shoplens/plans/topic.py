@@ -9,6 +9,8 @@ records.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,20 @@ def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tp.decode_events(read_event_log(spark, tables_dir))
 
 
+def _quarantine(spark: SparkSession) -> str:
+    return f"{new_run_dir(spark, 'quarantine')}/records"
+
+
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record labelled valid or invalid with a reason."""
-    return tp.validate_events(read_event_log(spark, tables_dir))
+    """Every record labelled valid or invalid with a reason; invalid ones also go to a quarantine table."""
+    return tp.validate_events(read_event_log(spark, tables_dir), _quarantine(spark))
 
 
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every invalid record with its raw bytes and a reason."""
-    return tp.quarantine_bad_payloads(read_event_log(spark, tables_dir))
+    """The quarantine table: every invalid record with its raw bytes and a reason."""
+    path = _quarantine(spark)
+    labelled = tp.checked(read_event_log(spark, tables_dir), path)
+    return spark.read.schema(tp.quarantined(labelled).schema).parquet(path)
 
 
 def compact_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,14 +97,31 @@ def gmv_history_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.groupBy("event_name").agg(F.sum(F.col("amount").cast("bigint")).alias("gmv"))
 
 
-def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table of user visits over the landed history plus the raw topic, written to a folder of its own."""
+def user_visits(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:
+    """The table of user visits over the landed history plus the raw topic, written to a folder of its own.
+
+    Invalid payloads go to a quarantine table, or stop the job without ``quarantine``.
+    """
     columns = ["src_partition", "src_offset", "ts", "user_id", "event_name", "order_status", "amount"]
     history = distinct_records(read_shop_events(spark, tables_dir).select(*columns))
-    visits = visits_of(history.unionByName(decode_events(spark, tables_dir).select(*columns)))
-    path = f"{new_run_dir(spark, 'user-visits')}/visits"
-    visits.write.parquet(path)
-    return spark.read.schema(visits.schema).parquet(path)
+    live = tp.typed_events(tp.checked(read_event_log(spark, tables_dir), _quarantine(spark) if quarantine else None))
+    return _written(visits_of(history.unionByName(live.select(*columns).distinct())), "user-visits")
+
+
+def erase_users_job(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:
+    """The events of history and topic without those that users' tombstones delete, written as a new table."""
+    topic = read_event_log(spark, tables_dir)
+    live = tp.typed_events(tp.checked(topic, _quarantine(spark) if quarantine else None)).distinct()
+    history = distinct_records(read_shop_events(spark, tables_dir)).select(*live.columns)
+    both = history.select(F.lit("shop_events").alias("origin"), "*").union(live.select(F.lit("event_log"), "*"))
+    return _written(tp.without_erased_users(both, topic), "events-after-erasure")
+
+
+def _written(rows: DataFrame, job: str) -> DataFrame:
+    """The rows as a table in a folder of their own."""
+    path = f"{new_run_dir(rows.sparkSession, job)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,24 +138,24 @@ def gmv_counted_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- metric jobs over the raw topic: final results ------------------------------------------------
 
 
-def product_view_counts(events: DataFrame, size: str = PRODUCT_VIEWS_WINDOW) -> DataFrame:
-    """Kept product views per window of typed topic events (lateness applied)."""
+def product_view_counts(events: DataFrame, size: str = PRODUCT_VIEWS_WINDOW, late: bool = False) -> DataFrame:
+    """Product views per window of typed topic events, without late ones unless ``late``."""
     views = events.where(F.col("event_name") == PRODUCT_VIEW).select("src_partition", "src_offset", "ts")
-    kept = drop_late(views, size, default_grace(size))
+    kept = views if late else drop_late(views, size, default_grace(size))
     return agg.windowed_count_by_key(kept, size, name="views")
 
 
-def active_user_counts(events: DataFrame, size: str = ACTIVE_USERS_WINDOW) -> DataFrame:
-    """Kept distinct users per window of typed topic events (lateness applied)."""
+def active_user_counts(events: DataFrame, size: str = ACTIVE_USERS_WINDOW, late: bool = False) -> DataFrame:
+    """Distinct users per window of typed topic events, without late ones unless ``late``."""
     users = events.where(F.col("user_id").isNotNull()).select("src_partition", "src_offset", "ts", "user_id")
-    kept = drop_late(users, size, default_grace(size))
+    kept = users if late else drop_late(users, size, default_grace(size))
     return agg.distinct_users_per_window(kept, size)
 
 
-def trending_slots_on_topic(events: DataFrame) -> DataFrame:
-    """Trending slots of typed topic events, late records (by their hour) dropped."""
+def trending_slots_on_topic(events: DataFrame, late: bool = False) -> DataFrame:
+    """Trending slots of typed topic events, without late ones (by their hour) unless ``late``."""
     users = events.where(F.col("user_id").isNotNull()).select("src_partition", "src_offset", "ts", "user_id")
-    kept = drop_late(users, TRENDING_SLOT, TRENDING_GRACE)
+    kept = users if late else drop_late(users, TRENDING_SLOT, TRENDING_GRACE)
     return trending_time_slots(kept, TOP_N, TRENDING_SLOT, TRENDING_PERIOD, "ever")
 
 
@@ -167,19 +192,37 @@ def trending_slots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.trending_slot_records(trending_slots_on_topic(landed_events(spark, tables_dir)))
 
 
+def metric_records(events: DataFrame, late: bool = False) -> DataFrame:
+    """The four jobs' final records, tagged by destination."""
+    parts = {
+        sinks.PRODUCT_VIEWS_TOPIC: sinks.product_view_records(product_view_counts(events, late=late)),
+        sinks.ACTIVE_USERS_TOPIC: sinks.window_count_records(active_user_counts(events, late=late), "users"),
+        sinks.GMV_TOPIC: sinks.gmv_records(agg.gmv_total(events)),
+        sinks.TRENDING_SLOTS_TOPIC: sinks.trending_slot_records(trending_slots_on_topic(events, late)),
+    }
+    return reduce(DataFrame.unionByName, [sinks.as_bytes_value(rows, topic) for topic, rows in parts.items()])
+
+
 def all_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four jobs' final records off one decode of the topic, tagged by destination."""
     use_utc(spark)
-    events = landed_events(spark, tables_dir)
-    return (
-        sinks.as_bytes_value(sinks.product_view_records(product_view_counts(events)), sinks.PRODUCT_VIEWS_TOPIC)
-        .unionByName(
-            sinks.as_bytes_value(
-                sinks.window_count_records(active_user_counts(events), "users"), sinks.ACTIVE_USERS_TOPIC
-            )
-        )
-        .unionByName(sinks.as_bytes_value(sinks.gmv_records(agg.gmv_total(events)), sinks.GMV_TOPIC))
-        .unionByName(
-            sinks.as_bytes_value(sinks.trending_slot_records(trending_slots_on_topic(events)), sinks.TRENDING_SLOTS_TOPIC)
-        )
-    )
+    return metric_records(landed_events(spark, tables_dir))
+
+
+def metric_corrections_job(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:
+    """The metric records that dropping late events left wrong, with their right values, written for publishing.
+
+    A null ``right_value`` deletes the record.  Each destination's corrections
+    are a folder of keyed records beside the table that is returned.
+    """
+    use_utc(spark)
+    checked = tp.checked(read_event_log(spark, tables_dir), _quarantine(spark) if quarantine else None)
+    events = tp.typed_events(checked).distinct().checkpoint()
+    live = metric_records(events).withColumnRenamed("value", "live_value")
+    right = metric_records(events, late=True).withColumnRenamed("value", "right_value")
+    wrong = _written(live.join(right, ["topic", "key"], "full").where("not live_value <=> right_value"), "metric-corrections")
+    folder = new_run_dir(spark, "corrected-records")
+    for topic in (sinks.PRODUCT_VIEWS_TOPIC, sinks.ACTIVE_USERS_TOPIC, sinks.GMV_TOPIC, sinks.TRENDING_SLOTS_TOPIC):
+        records = wrong.where(F.col("topic") == topic).select("key", F.col("right_value").alias("value"))
+        sinks.write_keyed_records(records, f"{folder}/{topic}")
+    return wrong

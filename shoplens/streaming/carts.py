@@ -19,7 +19,7 @@ from shoplens.operators import topic as tp
 from shoplens.operators.events import PRODUCT_VIEW, successful_orders_predicate
 from shoplens.session import new_run_dir
 from shoplens.sources.tables import EVENT_COLUMNS
-from shoplens.streaming.live_tables import current, finish, keep_current, keep_invalid
+from shoplens.streaming.live_tables import append_rows, current, finish, keep_current
 from shoplens.streaming.sources import read_table_stream
 
 ADD, REMOVE = "addToCart", "removeFromCart"
@@ -109,7 +109,7 @@ def run_live_tables(
     events = events_of_both(history, topic if quarantine else tp.fail_on_invalid(topic))
     queries = [keep_current(changes(events), f"{root}/{name}") for name, changes in tables.items()]
     if quarantine:
-        queries.append(keep_invalid(tp.quarantined(topic), root))
+        queries.append(append_rows(tp.quarantined(topic), root, "quarantine"))
     finish(*queries)
 
 
