@@ -4,7 +4,8 @@ A hash rolls over the last ``SPAN`` bytes.  Where it hits a value that depends
 on the block size, a piece ends, so boundaries move with the text around them.
 Each piece gives one character of the signature.  A fingerprint holds the
 signatures for the block size that suits the length and for twice that size,
-so texts of up to twice the length still compare.
+so texts of up to twice the length still compare.  Signatures of short texts
+have too few letters to tell texts apart, so a hash of the whole text follows.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _ROW = (
 
 
 def fingerprint(data: bytes) -> str:
-    """``block size:signature:signature at twice the size``; equal bytes give equal fingerprints."""
+    """``block size:signature:signature at twice the size:hash``; equal bytes give equal fingerprints."""
     size = _LEAST_BLOCK
     while size * PIECES < len(data):
         size *= 2
@@ -46,7 +47,7 @@ def fingerprint(data: bytes) -> str:
     total ^= total >> np.uint32(13)
     ends = np.flatnonzero((total & np.uint32(size - 1)) == 0) + 1
     wide = ends[(total[ends - 1] & np.uint32(2 * size - 1)) == 0]
-    return f"{size}:{_signature(data, ends)}:{_signature(data, wide)}"
+    return f"{size}:{_signature(data, ends)}:{_signature(data, wide)}:{xxh32_intdigest(data):08x}"
 
 
 def _signature(data: bytes, ends: np.ndarray) -> str:
@@ -57,8 +58,6 @@ def _signature(data: bytes, ends: np.ndarray) -> str:
 
 def _alike(a: str, b: str) -> float:
     """1 less the share of letters to insert or delete; 0 without a common stretch of ``SHARED`` letters."""
-    if a == b:
-        return 1.0
     if not any(a[i : i + SHARED] in b for i in range(len(a) - SHARED + 1)):
         return 0.0
     where: dict[str, int] = {}
@@ -74,8 +73,10 @@ def _alike(a: str, b: str) -> float:
 
 def likeness(one: str, other: str) -> float:
     """From 0 to 1, by the edit distance of signatures for the same block size; 0 if the sizes are too far apart."""
-    size, narrow, wide = one.split(":")
-    other_size, other_narrow, other_wide = other.split(":")
+    if one == other:
+        return 1.0
+    size, narrow, wide, _ = one.split(":")
+    other_size, other_narrow, other_wide, _ = other.split(":")
     if size == other_size:
         return max(_alike(narrow, other_narrow), _alike(wide, other_wide))
     if int(size) == 2 * int(other_size):

@@ -33,6 +33,8 @@ SHARD_TERMS = 8192
 ROUND_BYTES = 64 << 20
 #: Cells of counts that a task holds before it passes them on.
 _HELD_CELLS = 8_000_000
+#: Documents whose terms are looked at together.
+_ROWS = 1024
 
 
 def _used_terms(batch: pa.RecordBatch) -> dict[str, object]:
@@ -78,7 +80,7 @@ class _Counter:
             first[lang, shard] = size.get(lang, 0)
             size[lang] = first[lang, shard] + len(own.terms)
         counts: dict[tuple[str, str], np.ndarray] = {}
-        for batch in batches:
+        for batch in (whole.slice(start, _ROWS) for whole in batches for start in range(0, whole.num_rows, _ROWS)):
             doc, codes, known = codes_after(batch["text"], _TERM_BYTES)
             hashed = term_hashes(known)
             shard = hashed.view(np.int64) % self.shards
@@ -152,7 +154,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
     """
     blank = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")]
     texts = docs.select(utf8().alias("text"), *blank)
-    used = per_batch(texts.select("text", "lang"), _used_terms, "lang string, term string, docs long", rows=2048)
+    used = per_batch(texts.select("text", "lang"), _used_terms, "lang string, term string, docs long", rows=_ROWS)
     kept = saved(used.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).select("lang", "term"))
     shards = -(-kept.count() // SHARD_TERMS) or 1
     hashes = saved(_shard_hashes(kept.withColumn("shard", F.expr(f"cast(pmod(xxhash64(term), {shards}) as int)"))))

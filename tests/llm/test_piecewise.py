@@ -35,3 +35,11 @@ def test_distance_counts_insertions_and_deletions():
     assert _alike("abcdefgh", "hgfedcba") == 0.0
     moved = fingerprint((words(1, 40) + " " + words(2, 900)).encode())
     assert likeness(moved, fingerprint(words(2, 900).encode())) > 0.8
+
+
+def test_short_texts_are_alike_only_if_equal():
+    """Few letters agree by chance, so they say nothing about two different texts."""
+    prints = [fingerprint(words(i, 2).encode()) for i in range(400)]
+    different = {(a, b) for a in prints for b in prints if a != b}
+    assert max(likeness(a, b) for a, b in different) == 0.0
+    assert likeness(prints[0], fingerprint(words(0, 2).encode())) == 1.0
