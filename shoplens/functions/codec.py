@@ -73,7 +73,9 @@ def parse_payload(value: Column) -> Column:
     looked for separately; other values are invalid anyway.
     """
     text = payload_text(value)
-    return F.when(F.is_valid_utf8(value) & ~text.rlike(_MORE_TEXT), F.try_parse_json(text))
+    # Hardly any payload has something after its first brace closes; only those need the pattern.
+    more = (F.instr(text, "}") < F.length(F.rtrim(text, F.lit(" \t\r\n")))) & text.rlike(_MORE_TEXT)
+    return F.when(F.is_valid_utf8(value) & ~more, F.try_parse_json(text))
 
 
 def payload_facts(value: Column, parsed: Column) -> list[Column]:

@@ -99,10 +99,10 @@ def decode_events(topic: DataFrame) -> DataFrame:
     """Typed events of every valid record, bound like the strict reader.
 
     Invalid records are left out; :func:`quarantine_bad_payloads` lists them.
-    Copies are dropped after decoding, so a filter on the events runs before
-    the shuffle and no raw payload takes part in it.
+    Copies are dropped first, so each payload is decoded once, and by as many
+    tasks as the shuffle has, however few and large the topic's files are.
     """
-    return typed_events(label_payloads(topic.select(*ENVELOPE_COLUMNS))).distinct()
+    return typed_events(label_payloads(event_source(topic)))
 
 
 def quarantined(labelled: DataFrame) -> DataFrame:
