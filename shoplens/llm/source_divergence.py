@@ -33,7 +33,7 @@ SHARD_TERMS = 8192
 ROUND_BYTES = 64 << 20
 #: Cells of counts that a task holds before it passes them on.
 _HELD_CELLS = 8_000_000
-#: Documents whose terms are looked at together.
+#: Documents whose terms the first pass looks at together.
 _ROWS = 1024
 
 
@@ -80,7 +80,7 @@ class _Counter:
             first[lang, shard] = size.get(lang, 0)
             size[lang] = first[lang, shard] + len(own.terms)
         counts: dict[tuple[str, str], np.ndarray] = {}
-        for batch in (whole.slice(start, _ROWS) for whole in batches for start in range(0, whole.num_rows, _ROWS)):
+        for batch in batches:
             doc, codes, known = codes_after(batch["text"], _TERM_BYTES)
             hashed = term_hashes(known)
             shard = hashed.view(np.int64) % self.shards
