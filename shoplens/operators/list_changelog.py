@@ -37,7 +37,7 @@ CHUNK = 20_000
 #: Aligned blocks of up to 2^30 chunks.
 _LEVELS = 30
 _ENTRY = pa.struct([("user_id", pa.string()), ("count", pa.int64())])
-_LISTS = "period_start timestamp, src_partition int, src_offset long, step int, users array<struct<user_id: string, count: long>>"
+_LISTS = "period_us long, src_partition int, src_offset long, step int, users array<struct<user_id: string, count: long>>"
 
 
 def _standing_blocks(activity: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def _replay(n: int, records: pa.Table, standing: pa.Table) -> pa.Table:
         counts[user] = ((before[0] if before else 0) - 1, ts)
         insort(order, (*counts[user], user))
         publish(row, 2)
-    of = records.select(["period_start", "src_partition", "src_offset"]).take(pa.array(rows, pa.int64()))
+    of = records.select(["period_us", "src_partition", "src_offset"]).take(pa.array(rows, pa.int64()))
     return of.append_column("step", pa.array(steps, pa.int32())).append_column("users", pa.array(lists, pa.list_(_ENTRY)))
 
 
@@ -110,10 +110,13 @@ def top_users_changelog(events: DataFrame, n: int = TOP_N, period: str = "1 day"
     still = _best(places.join(blocks, ["period_start", "level", "block"]), n, "period_start", "chunk")
     known = starting.unionByName(still.select(*starting.columns))
 
-    grouped = records.withColumn("ts_us", F.unix_micros("ts")).drop("ts").groupBy("period_start", "chunk")
-    known = known.withColumn("last_us", F.unix_micros("last_ts"))
-    known = known.select(*[F.col(c).alias(c) for c in ("period_start", "chunk", "user_id", "events", "last_us")])
-    return grouped.cogroup(known.groupBy("period_start", "chunk")).applyInArrow(partial(_replay, n), _LISTS)
+    # Times go through Python as numbers, which no session's time zone changes.
+    period_us = F.unix_micros("period_start").alias("period_us")
+    replayed = records.select(period_us, "chunk", "user_id", F.unix_micros("ts").alias("ts_us"), "src_partition", "src_offset")
+    known = known.select(period_us, F.unix_micros("last_ts").alias("last_us"), *[F.col(c).alias(c) for c in ("chunk", "user_id", "events")])
+    chunks_of_both = replayed.groupBy("period_us", "chunk").cogroup(known.groupBy("period_us", "chunk"))
+    lists = chunks_of_both.applyInArrow(partial(_replay, n), _LISTS)
+    return lists.select(F.timestamp_micros("period_us").alias("period_start"), "src_partition", "src_offset", "step", "users")
 
 
 def flatten_lists(lists: DataFrame, period: str = "1 day") -> DataFrame:

@@ -8,13 +8,11 @@ Scale notes:
 * ``top_users_per_period`` filters ``row_number() <= n`` directly, which Spark
   plans as a ``WindowGroupLimit``: every map task forwards at most ``n`` rows
   per period, so a period with millions of users never lands in one task.
-* ``rank_users_by_activity`` ranks *every* user.  A day that does not
-  provably fit one task is ranked with the staged ordinal of
+* ``rank_users_by_activity`` ranks *every* user with the staged ordinal of
   :mod:`shoplens.operators.ordered` (buckets by event count, then by second of
   the last event) instead of one window over the whole day.
 * ``ever_top_users`` numbers each user's records within the day the same way
-  -- a crawler account's day is split by second when it is too large for one
-  task -- and then keeps the first ``n`` users per (day, k), again a
+  -- a crawler account's day is split by second -- and then keeps the first ``n`` users per (day, k), again a
   ``WindowGroupLimit``.
 """
 
