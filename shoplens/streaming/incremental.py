@@ -55,14 +55,13 @@ class MetricSpec:
     ``src_offset`` and ``ts``); ``window``/``grace`` define lateness (``None``
     for none); ``stage`` turns kept rows into stored rows; ``publish`` turns
     (this batch's staged rows, all staged rows, new progress, previous
-    progress) into published rows, or is ``None`` when the staged rows are
-    the result.
+    progress) into published rows.
     """
 
     name: str
     select_input: Callable[[DataFrame], DataFrame]
     stage: Callable[[DataFrame], DataFrame]
-    publish: Callable[[DataFrame, DataFrame, DataFrame, DataFrame | None], DataFrame] | None
+    publish: Callable[[DataFrame, DataFrame, DataFrame, DataFrame | None], DataFrame]
     key: list[str]
     window: str | None = None
     grace: str | int | None = None
@@ -95,17 +94,16 @@ class IncrementalMetric:
             kept = _drop_late(metric_input, previous, self.spec.window, self.spec.grace)
         self.staged.write(self.spec.stage(kept), batch_id, attempt)
         progress = _next_progress(fresh, metric_input, previous)
-        if self.spec.publish is not None:
-            this_batch = self.staged.read(spark, batch_id=batch_id)
-            everything = self.staged.read(spark, upto=batch_id)
-            published = self.spec.publish(this_batch, everything, progress, previous)
-            if self.spec.extra.get("written_once"):
-                published = self.not_yet_written(published, upto=batch_id - 1)
-            if self.spec.extra.get("tombstones") and batch_id > 0:
-                published = self._with_tombstones(spark, published, batch_id)
-            self.output.write(published, batch_id, attempt)
-            for side, build in self.spec.extra.get("side_outputs", {}).items():
-                self.side_output(side).write(build(this_batch, everything), batch_id, attempt)
+        this_batch = self.staged.read(spark, batch_id=batch_id)
+        everything = self.staged.read(spark, upto=batch_id)
+        published = self.spec.publish(this_batch, everything, progress, previous)
+        if self.spec.extra.get("written_once"):
+            published = self.not_yet_written(published, upto=batch_id - 1)
+        if self.spec.extra.get("tombstones") and batch_id > 0:
+            published = self._with_tombstones(spark, published, batch_id)
+        self.output.write(published, batch_id, attempt)
+        for side, build in self.spec.extra.get("side_outputs", {}).items():
+            self.side_output(side).write(build(this_batch, everything), batch_id, attempt)
         self.progress.write(progress, batch_id, attempt)
 
     def _fresh_records(self, records: DataFrame, previous: DataFrame | None, batch_id: int) -> DataFrame:
