@@ -2,19 +2,20 @@
 
 Two classifiers see different sides of a document: one which words its text
 has, the other only what surrounds them (language, source, length, lines,
-shares of signs, digits and capitals).  In each round, both label the unlabelled
-documents that they are sure of, and each learns from the other's labels.
+shares of signs, digits and capitals).  In each round, both label all other
+documents of the corpus that they are sure of, and each learns from the other's labels.
 Their scores are then calibrated together on labelled documents that neither
 learned from, and the combined score judges every document.
 
-Training uses a sample of at most ``LABELLED`` labelled and ``UNLABELLED``
-other documents, chosen by a hash of their ids; its size doesn't grow with the
-corpus.  All documents are scored.
+The rows with given labels are a sample of at most ``LABELLED``, chosen by a
+hash of their ids.  Of the labels exchanged, Spark counts the documents per
+class and label; these sums are as large for a large corpus as for a small one.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,13 +29,15 @@ from xxhash import xxh32_intdigest
 from shoplens.llm.text import per_batch, utf8
 
 LABELLED = 9000
-UNLABELLED = 3000
 ROUNDS = 3
 #: A classifier labels a document for the other one if it is at least this sure.
 SURE = 0.97
 CLEAR = 3.0
 WORD_BUCKETS = 1 << 18
 PAGE_BUCKETS = 1 << 10
+SIZES = WORD_BUCKETS, PAGE_BUCKETS
+#: Documents that a class must add to those seen before the exchanged labels say much about it.
+DOUBT = 5
 _SIGNS = re.compile(rb"[!-/:-@\[-`{-~]")
 
 
@@ -81,25 +84,32 @@ def chance(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def fit(rows: Rows, good: np.ndarray, buckets: int, steps: int = 150, decay: float = 1e-4) -> np.ndarray:
+def fit(rows: Rows, good: np.ndarray, hint: np.ndarray, steps: int = 150, decay: float = 1e-4) -> np.ndarray:
     """Logistic regression by gradient steps scaled for each class (Adagrad).
 
     Only classes that come with one label clearly more often than chance would
-    have it (by ``CLEAR`` standard deviations) get a weight.
+    have it (by ``CLEAR`` standard deviations) get a weight of their own.  What
+    the other view's labels say of each class, ``hint``, is summed for each row
+    and weighted as a whole, by how well it agrees with the given labels.
     """
+    buckets = len(hint)
     row = np.repeat(np.arange(len(rows.sizes)), rows.sizes)
+    hinted = np.bincount(row, hint[rows.classes], len(good))
+    middle, spread = (hinted.mean(), hinted.std() or 1.0) if len(good) else (0.0, 1.0)
+    hinted = (hinted - middle) / spread
     expected = np.bincount(rows.classes, minlength=buckets) * (good.mean() if len(good) else 0)
     apart = np.abs(np.bincount(rows.classes, good[row], buckets) - expected) / np.sqrt(expected * (1 - good.mean()) + 1)
     used = apart[rows.classes] > CLEAR
     row, classes = row[used], rows.classes[used]
-    weights, seen = np.zeros(buckets + 1), np.full(buckets + 1, 1e-8)
+    weights, seen = np.zeros(buckets + 2), np.full(buckets + 2, 1e-8)  # the classes, the hint, the offset
     for _ in range(steps):
-        score = np.bincount(row, weights[classes], len(good)) + weights[-1]
+        score = np.bincount(row, weights[classes], len(good)) + weights[-2] * hinted + weights[-1]
         miss = (chance(score) - good) / len(good)
-        slope = np.append(np.bincount(classes, miss[row], buckets), miss.sum()) + decay * weights
+        slope = np.append(np.bincount(classes, miss[row], buckets), [miss @ hinted, miss.sum()]) + decay * weights
         seen += slope**2
         weights -= 0.3 * slope / np.sqrt(seen)
-    return weights
+    trust = max(0.0, weights[-2]) / spread
+    return np.append(weights[:-2] + trust * hint, weights[-1] - trust * middle)
 
 
 @dataclass
@@ -114,22 +124,67 @@ class Judge:
         return chance(self.mix[0] * words.score(self.words) + self.mix[1] * page.score(self.page) + self.mix[2])
 
 
-def co_train(words: Rows, page: Rows, good: np.ndarray) -> Judge:
-    """``good`` is 1 or 0, or -1 without a label.  Every fifth labelled row is kept for calibration."""
-    labelled = good >= 0
-    held = labelled & (np.cumsum(labelled) % 5 == 0)
-    views, sizes = (words, page), (WORD_BUCKETS, PAGE_BUCKETS)
-    labels = [np.where(held, -1, good), np.where(held, -1, good)]
-    for _ in range(ROUNDS):
-        weights = [fit(v.where(y >= 0), y[y >= 0], n) for v, y, n in zip(views, labels, sizes, strict=True)]
-        for own, other in ((0, 1), (1, 0)):
-            sure = chance(views[own].score(weights[own]))
-            told = np.where(sure >= SURE, 1, np.where(sure <= 1 - SURE, 0, -1))
-            labels[other] = np.where(labelled, labels[other], told)
+def held_back(good: np.ndarray) -> np.ndarray:
+    """Every fifth labelled row, kept for calibration; ``good`` is 1 or 0, or -1 without a label."""
+    return (good >= 0) & (np.cumsum(good >= 0) % 5 == 0)
+
+
+def learned(views: list[Rows], good: np.ndarray, hints: list[np.ndarray]) -> list[np.ndarray]:
+    """The weights of both views from the given labels and from what the other view's labels say."""
+    given = (good >= 0) & ~held_back(good)
+    return [fit(v.where(given), good[given], hint) for v, hint in zip(views, hints, strict=True)]
+
+
+def judge(views: list[Rows], good: np.ndarray, weights: list[np.ndarray]) -> Judge:
+    held = held_back(good)
     scores = np.stack([v.where(held).score(w) for v, w in zip(views, weights, strict=True)], axis=1)
     return Judge(*[w.astype(np.float32) for w in weights], _calibrated(scores, good[held]))
 
 
+def _labels_counted(
+    weights: list[list[np.ndarray]], given: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How many documents each view is told of, by condition, view, label and class; a view's last class is "any"."""
+    sums = [[np.zeros((2, n + 1), np.int64) for n in SIZES] for _ in weights]
+    for batch in batches:
+        views = _views(batch.filter(pc.invert(pc.is_in(batch["doc_id"], given).fill_null(False))))
+        for own, counts in zip(weights, sums, strict=True):
+            sure = [chance(v.score(w)) for v, w in zip(views, own, strict=True)]
+            for view, told, into in zip(views, reversed(sure), counts, strict=True):
+                for label, chosen in enumerate((told <= 1 - SURE, told >= SURE)):
+                    into[label, :-1] += np.bincount(view.where(chosen).classes, minlength=into.shape[1] - 1)
+                    into[label, -1] += chosen.sum()
+    flat = np.concatenate([c.ravel() for counts in sums for c in counts])
+    place = np.flatnonzero(flat)
+    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(flat[place])], ["place", "docs"])
+
+
+def exchanged(texts: DataFrame, given: pa.Array, weights: list[list[np.ndarray]]) -> list[list[np.ndarray]]:
+    """For each condition and view, how much more often each class comes with good than with bad documents.
+
+    Each view learns from the labels that the other one is sure of, over all
+    ``texts`` but the ``given`` ids.  Without sure labels of both kinds it
+    learns nothing.
+    """
+    told = texts.mapInArrow(partial(_labels_counted, weights, given), "place long, docs long")
+    sums = told.groupBy("place").agg(F.sum("docs").alias("docs")).toArrow()
+    flat = np.zeros(len(weights) * sum(2 * (n + 1) for n in SIZES))
+    flat[sums["place"].to_numpy()] = sums["docs"].to_numpy()
+    hints, start = [], 0
+    for _ in weights:
+        hints.append([])
+        for size in SIZES:
+            counts = flat[start : start + 2 * (size + 1)].reshape(2, size + 1)
+            start += counts.size
+            docs = counts[:, -1:]
+            if docs.min() == 0:
+                hints[-1].append(np.zeros(size))
+                continue
+            bad, good = np.log((counts[:, :-1] + DOUBT * docs / docs.sum()) / docs)
+            hints[-1].append(good - bad)
+    return hints
+
+
 def _calibrated(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
     """(weight of each view, offset) by Newton steps on held-out labels, drawn to the plain sum of both."""
     prior = np.array([1.0, 1.0, 0.0])
@@ -177,11 +232,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, good: list[Column]) -> Dat
     given = F.array(*[F.coalesce(g.cast("int"), F.lit(-1)) for g in good])
     known = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(given).alias("good"))
     ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"))
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    labelled = known.join(ids, "doc_id", "left_semi").orderBy(*order).limit(LABELLED)
-    none = F.array(*[F.lit(-1)] * len(good)).alias("good")
-    others = ids.join(known, "doc_id", "left_anti").orderBy(*order).limit(UNLABELLED).select("doc_id", none)
-    chosen = _texts(docs).join(F.broadcast(labelled.union(others)), "doc_id")  # at most LABELLED + UNLABELLED ids
+    labelled = known.join(ids, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    texts = _texts(docs)
+    chosen = texts.join(F.broadcast(labelled), "doc_id")  # at most LABELLED ids
     sample = per_batch(chosen, _sampled, "doc_id long, good array<int>, words array<int>, page array<int>").toArrow().sort_by("doc_id")
     views = [
         Rows(sample[c].combine_chunks().flatten().to_numpy(), pc.list_value_length(sample[c]).to_numpy().astype(np.int64))
@@ -189,4 +242,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, good: list[Column]) -> Dat
     ]
     told = sample["good"].combine_chunks().flatten().to_numpy().reshape(-1, len(good))
     enough = [y for y in told.T if (y >= 0).sum() >= 10 and 0 < y[y >= 0].mean() < 1]
-    return per_batch(_texts(docs), partial(_judged, [co_train(*views, y) for y in enough]), "doc_id long, score double")
+    hints = [[np.zeros(n) for n in SIZES] for _ in enough]
+    weights = [learned(views, y, h) for y, h in zip(enough, hints, strict=True)]
+    for _ in range(ROUNDS - 1 if enough else 0):
+        hints = exchanged(texts, sample["doc_id"].combine_chunks(), weights)
+        weights = [learned(views, y, h) for y, h in zip(enough, hints, strict=True)]
+    judges = [judge(views, y, w) for y, w in zip(enough, weights, strict=True)]
+    return per_batch(texts, partial(_judged, judges), "doc_id long, score double")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shoplens.llm.adaptive_quality import apply_adaptive_rules
-from shoplens.llm.co_training import score_quality
+from shoplens.llm.co_training import SIZES, exchanged, page_view, score_quality, word_view
 from shoplens.llm.language import identify
 from shoplens.llm.perspectives import rotate_perspectives
 from tests.llm.rows import documents, odd_texts, words
@@ -45,6 +47,21 @@ def test_co_training_learns_from_few_labels(spark):
     assert {r.score for r in score_quality(docs, labels.where("false"), [F.col("fine")]).collect()} == {1.0}
 
 
+def test_words_learn_from_every_document_that_the_page_is_sure_of(spark):
+    """Only the page view knows anything: its source tells good from bad, so words get its labels and give none back."""
+    rows = [(i, ("fresh", "stale")[i % 2] + " word", "en", ("fine", "poor")[i % 2]) for i in range(5000)]
+    rows += [(5000, "given", "en", "fine"), (None, "nameless", "en", "fine"), (5001, None, None, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(5)
+    texts = texts.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
+    fine, poor = (set(page_view(b"fresh word", "en", source).tolist()) for source in ("fine", "poor"))
+    page = np.zeros(SIZES[1] + 1)
+    page[list(fine - poor)], page[list(poor - fine)] = 9, -9
+    ((words, back),) = exchanged(texts, pa.array([5000]), [[np.zeros(SIZES[0] + 1), page]])
+    fresh, stale, word, given, nameless = (words[word_view(w)[0]] for w in (b"fresh", b"stale", b"word", b"given", b"nameless"))
+    assert fresh > 5 and stale < -5 and abs(word) < 0.01
+    assert abs(given) < 1e-9 < nameless and not back.any()
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": str.maketrans("abcdefghij", "klmnopqrst"), "bb": str.maketrans("", "")}
     rows = [(i, words(i, 60).translate(letters[lang]), lang) for i in range(120) for lang in [("aa", "bb")[i % 2]]]
