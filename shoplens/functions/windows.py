@@ -94,6 +94,11 @@ def day_start(ts: ColumnOrName) -> Column:
     return window_start(ts, "1 day")
 
 
+def epoch_day(ts: ColumnOrName) -> Column:
+    """Days since the epoch (UTC): a partition key for tables that are read by day."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+
+
 def instant_text(ts: ColumnOrName) -> Column:
     """ISO-8601 UTC instant with a trailing ``Z``, milliseconds only when not zero.
 

@@ -22,10 +22,6 @@ METRICS_GROUP = "shop-metrics"
 OFFSET_BLOCK_BITS = 12
 
 
-class InvalidPayloadError(RuntimeError):
-    """Raised when a job that does not quarantine meets an invalid payload."""
-
-
 def event_source(topic: DataFrame) -> DataFrame:
     """Every record of the topic once, envelope unchanged (tombstones and null keys kept).
 

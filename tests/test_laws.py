@@ -9,8 +9,9 @@ from shoplens.operators import aggregates as agg
 from shoplens.operators import approx, changelog, ranking
 from shoplens.operators import topic as tp
 from shoplens.plans import history
-from shoplens.sources.tables import read_event_log, read_shop_events
+from shoplens.sources.tables import read_shop_events
 from shoplens.streaming import jobs
+from shoplens.streaming.sources import read_table_stream
 
 
 def _rows(df):
@@ -104,9 +105,8 @@ def test_top_user_estimates_are_within_bounds(spark, small_tables):
 
 
 def test_fail_mode_stops_at_an_invalid_payload(spark, small_tables, tmp_path):
-    decode = jobs.topic_records(str(tmp_path / "job"), quarantine=False)
-    with pytest.raises(tp.InvalidPayloadError):
-        decode(read_event_log(spark, small_tables), 0)
+    with pytest.raises(Exception, match="invalid payload at"):
+        jobs.run_metrics(read_table_stream(spark, small_tables, "event_log"), str(tmp_path / "job"), quarantine=False)
 
 
 def test_sinks_write_new_folders_only(spark, tiny_tables, tmp_path):
