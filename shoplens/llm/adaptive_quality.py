@@ -1,8 +1,9 @@
 """Quality rules whose limits follow the documents of each language and source.
 
 Every text is measured once.  The measures of each language and source go into
-quantile sketches (KLL), which merge: small groups use the merged sketch of
-their language, or of all documents.  A document goes if a measure lies far
+quantile sketches (KLL), which merge into those of each language and of all
+documents.  The smaller a group, the more its limits lean on its language, and
+those of a rare language on all documents.  A document goes if a measure lies far
 outside the middle half of its group, and in any case if it is too short or
 mostly repetition.
 """
@@ -20,8 +21,8 @@ from shoplens.llm.text import per_batch, saved, utf8, word_codes
 SYMBOLS = b"#*$%&|<>"
 #: Limits lie this many times the width of the middle half beyond it, and by at least the measure's slack.
 REACH = 3.0
-#: Groups with fewer documents use the next larger group's sketch.
-LEAST_GROUP = 200
+#: At this many documents, a group's own quantiles weigh as much as those of the next larger group.
+EVEN_GROUP = 200
 #: Texts measured at a time.
 _ROWS = 512
 
@@ -37,6 +38,17 @@ def _measures() -> dict[str, tuple[Column, float | None, float | None]]:
     }
 
 
+def _blended(sketches: list[str], q: float) -> Column:
+    """The quantile ``q`` of nested groups, widest first, each weighing more the more documents it has."""
+    widest, *narrower = sketches
+    value = F.kll_sketch_get_quantile_double(widest, F.lit(q))
+    for name in narrower:
+        n = F.kll_sketch_get_n_double(name)
+        own = F.kll_sketch_get_quantile_double(name, F.lit(q))
+        value = F.coalesce((n * own + EVEN_GROUP * value) / (n + EVEN_GROUP), value)
+    return value
+
+
 def _measured(batch: pa.RecordBatch) -> dict[str, object]:
     raw = batch["text"].to_pylist()
     doc, codes, known = word_codes(batch["text"])
@@ -90,10 +102,7 @@ def apply_adaptive_rules(docs: DataFrame) -> DataFrame:
 
     limits = []
     for name, (_, below, above) in measures.items():
-        enough = F.kll_sketch_get_n_double(name) >= LEAST_GROUP
-        wider = F.kll_sketch_get_n_double(f"all_{name}") >= LEAST_GROUP
-        sketch = F.when(enough, F.col(name)).when(wider, F.col(f"all_{name}")).otherwise(F.col(f"any_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (_blended([f"any_{name}", f"all_{name}", name], q) for q in (0.25, 0.75))
         if below is not None:
             limits.append((low - F.greatest(F.lit(below), REACH * (high - low))).alias(f"least_{name}"))
         if above is not None:

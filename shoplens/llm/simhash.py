@@ -33,6 +33,7 @@ from shoplens.llm.text import per_batch, saved, utf8
 
 SEGMENTS = 8
 _WIDTH = 64 // SEGMENTS
+#: Groups up to this size are compared side by side, larger ones one by one; both by the same budgets.
 _SMALL = 16
 _SET_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -86,8 +87,8 @@ def _linked(a: np.ndarray, b: np.ndarray, start: np.ndarray | int, max_bits: int
     return good
 
 
-def _tree(bits: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, int]]:
-    """(members, root) of each linked group under one key, by full distance."""
+def _tree(bits: np.ndarray, start: int, max_bits: int) -> Iterator[tuple[np.ndarray, int]]:
+    """(members, root) of each group under one key that links within the chain budgets from ``start`` on hold together."""
     left = np.arange(len(bits))
     while len(left) > 1:
         root, front, left = left[0], left[:1], left[1:]
@@ -97,7 +98,7 @@ def _tree(bits: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, int]]:
             step = max(1, 4_000_000 // len(left))
             for i in range(0, len(front), step):
                 some = np.flatnonzero(~near)
-                near[some] = (np.bitwise_count(bits[front[i : i + step], None] ^ bits[left[some]]) <= max_bits).any(0)
+                near[some] = _linked(bits[front[i : i + step], None], bits[left[some]], start, max_bits).any(0)
             front, left = left[near], left[~near]
             members.append(front)
         yield np.concatenate([*members, left[:0]]), root
@@ -117,7 +118,7 @@ def _links(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             i = i[_linked(bits[i], bits[i + apart], chain[i] // SEGMENTS, max_bits)]
             found.append((node[i], node[i + apart]))
         for a, n in zip(first[size > _SMALL].tolist(), size[size > _SMALL].tolist(), strict=True):
-            for members, root in _tree(bits[a : a + n], max_bits):
+            for members, root in _tree(bits[a : a + n], int(chain[a]) // SEGMENTS, max_bits):
                 found.append((np.full(len(members), node[a + root]), node[a + members]))
         a, b = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (node[:0], node[:0])
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])

@@ -36,6 +36,19 @@ def test_quality_measures_and_limits(spark):
     assert apply_adaptive_rules(documents(spark, ["a"]).where("false")).count() == 0
 
 
+def test_limits_lean_on_the_language_as_far_as_a_group_is_small(spark):
+    """A third of a source's words are symbols: common there, so it passes once the source is large enough to speak for itself."""
+    plain = [(words(i, 60), "en", "web") for i in range(400)]
+    marked = [(" ".join(w + "#" * (k % 3 == 0) for k, w in enumerate(words(i, 60).split())), "en", "code") for i in range(1000, 1900)]
+
+    def kept(size):
+        rows = [(i, *row) for i, row in enumerate(plain + marked[:size])]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        return apply_adaptive_rules(docs).where(f"kept and doc_id >= {len(plain)}").count() / size
+
+    assert kept(5) == 0 and kept(900) == 1
+
+
 def test_co_training_learns_from_few_labels(spark):
     texts = odd_texts() + [words(i, 80) + " vile" * (i % 3 == 0) for i in range(300)]
     docs, first = documents(spark, texts), len(odd_texts())

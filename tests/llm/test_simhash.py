@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shoplens.llm.components import components
-from shoplens.llm.simhash import _tree, near_duplicates
+from shoplens.llm.simhash import SEGMENTS, _tree, near_duplicates
 from tests.llm.rows import documents, odd_texts, words
 
 
@@ -47,14 +47,20 @@ def test_large_groups_of_fingerprints_keep_every_link():
     pick = np.random.default_rng(3)
     bits = np.unique(np.uint64(1) << pick.integers(0, 64, (400, 5), np.uint64).astype(np.uint64))
     bits = np.unique(np.bitwise_or.reduce(pick.choice(bits, (300, 4)), axis=1))
-    groups = {frozenset([int(r), *m.tolist()]) for m, r in _tree(bits, 3) if len(m)}
+    joined = np.arange(len(bits))
+    for _ in range(12):  # each link keeps its budgets from some segment on, so the trees of all starts hold them together
+        for start in range(SEGMENTS):
+            for members, r in _tree(bits, start, 3):
+                own = np.r_[r, members]
+                joined[own] = joined[own].min()
+    groups = {frozenset(np.flatnonzero(joined == r).tolist()) for r in set(joined.tolist())}
     root = list(range(len(bits)))
     for _ in range(12):
         for a in range(len(bits)):
             for b in np.flatnonzero(np.bitwise_count(bits[a] ^ bits) <= 3).tolist():
                 root[a] = root[b] = min(root[a], root[b])
     plain = {frozenset(i for i in range(len(bits)) if root[i] == r) for r in set(root)}
-    assert groups == {g for g in plain if len(g) > 1}
+    assert groups == plain and len(plain) < len(bits)
 
 
 def test_components_of_a_chain_a_star_and_repeated_links(spark):
