@@ -16,7 +16,9 @@ import duckdb
 import pandas as pd
 import pytest
 
+from shoplens.operators import topic as tp
 from shoplens.plans import reference_sql, topic
+from shoplens.sources.tables import read_event_log
 from tests.compare import assert_same_rows, duckdb_over, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -214,3 +216,8 @@ def test_gmv_history_and_live(spark, topic_case):
     q = events[(events.event_name == "order") & (events.order_status == "success") & events.amount.notna()]
     expected = (hist[0][1] if hist else 0) + int(q.amount.astype("int64").sum())
     assert [tuple(r) for r in topic.gmv_history_and_live(spark, tables).collect()] == [("order", expected)]
+
+
+def test_compaction_sorts_no_payloads_to_find_the_latest(spark, tiny_tables, capsys):
+    tp.compact_event_log(read_event_log(spark, tiny_tables)).explain()
+    assert "partial_max_by" not in capsys.readouterr().out
