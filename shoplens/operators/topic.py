@@ -13,23 +13,27 @@ from pyspark.sql import functions as F
 from shoplens.functions.codec import invalid_reason, is_plain, parse_payload, payload_facts, payload_fields, plain_fields
 from shoplens.operators.changelog import latest_by_key
 from shoplens.operators.events import successful_orders_predicate
-from shoplens.sources.tables import EVENT_COLUMNS
+from shoplens.sources.tables import EVENT_COLUMNS, EVENT_LOG_RECORD_KEY
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 # Reader group of the metrics application in the offset log.
 METRICS_GROUP = "shop-metrics"
 # Reread stretches of the topic are matched to records by blocks of 2^12 offsets.
 OFFSET_BLOCK_BITS = 12
+RECORDS_PER_TASK = 200_000
 
 
 def event_source(topic: DataFrame) -> DataFrame:
     """Every record of the topic once, envelope unchanged (tombstones and null keys kept).
 
     Copies of a record are equal in every column, so a distinct over the
-    envelope drops exactly the copies; unlike keeping the first copy per key,
-    it plans as a hash aggregation with map-side combining.
+    envelope drops exactly the copies.  Few records have any, so they are
+    brought together by position first: a task then remembers no more than
+    about ``RECORDS_PER_TASK`` payloads, however long the topic and however
+    large its files are.
     """
-    return topic.select(*ENVELOPE_COLUMNS).distinct()
+    tasks = max(int(topic.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-topic.count() // RECORDS_PER_TASK))
+    return topic.select(*ENVELOPE_COLUMNS).repartition(tasks, *EVENT_LOG_RECORD_KEY).distinct()
 
 
 def label_payloads(records: DataFrame) -> DataFrame:

@@ -218,6 +218,12 @@ def test_gmv_history_and_live(spark, topic_case):
     assert [tuple(r) for r in topic.gmv_history_and_live(spark, tables).collect()] == [("order", expected)]
 
 
+def test_longer_topics_are_dealt_to_more_tasks(spark, tiny_tables, monkeypatch):
+    log = read_event_log(spark, tiny_tables)
+    monkeypatch.setattr(tp, "RECORDS_PER_TASK", 100)
+    assert tp.event_source(log).rdd.getNumPartitions() == -(-log.count() // 100)
+
+
 def test_compaction_sorts_no_payloads_to_find_the_latest(spark, tiny_tables, capsys):
     tp.compact_event_log(read_event_log(spark, tiny_tables)).explain()
     assert "partial_max_by" not in capsys.readouterr().out
