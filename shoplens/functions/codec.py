@@ -10,20 +10,23 @@ white space, is exactly one JSON object whose names are all event fields:
   toward zero, and must fit a signed 32-bit integer;
 * missing names are null, so ``{}`` is valid.
 
-The payload is parsed once into a ``VARIANT`` (``try_parse_json``, which is
-strict: double-quoted names only).  Nearly all payloads are *plain*, a flat
-object of event fields that hold text, null or a short integer amount.  One
-pattern shows that, and their fields are read at once; for any other payload
-every check reads the parsed value.  Decoding stays on the JVM without Python
-UDFs.
+Nearly all payloads are *plain*: a flat object of event fields that hold text,
+null or a short integer amount, none of them twice.  One pattern shows that, and
+their fields are read at once.  Any other payload is parsed into a ``VARIANT``
+(``try_parse_json``, which is strict: double-quoted names only) and checked field
+by field.  These checks sit in a lambda function, so they cost nothing for plain
+payloads.  Decoding stays on the JVM without Python UDFs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplens.sources.tables import PAYLOAD_FIELDS
+from shoplens.sources.tables import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 
 TEXT_FIELDS = tuple(f for f in PAYLOAD_FIELDS if f != "amount")
 
@@ -39,11 +42,10 @@ REASON_AMOUNT_RANGE = "amount out of range"
 # A flat object, then anything but white space.
 _MORE_TEXT = r'^\s*+\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\[\s\S])*+")*+\}\s*+\S'
 _INT_TEXT = r"^-?[0-9]+$"
-# The shape of a plain payload.  Whether it is JSON, and names no field twice, is left to the parser.
+# The shape of a plain payload; whatever has it is JSON.
 _PLAIN = (
-    r'^\s*+\{(?:\s*+"(?:amount":\s*+(?:-?[0-9]{1,9}|null)|(?:TEXTS)":\s*+(?:"[^"\\]*+"|null))(?:,|(?=\s*+\})))++\s*+\}\s*+$'
-).replace("TEXTS", "|".join(TEXT_FIELDS))
-_PLAIN_FIELDS = f"struct<{', '.join(f'{name}: string' for name in TEXT_FIELDS)}, amount: int>"
+    r'^_*+\{(?:_*+"(?:amount":_*+(?:-?(?:0|[1-9][0-9]{0,8})|null)|(?:TEXTS)":_*+(?:"[^"\\\x00-\x1F]{0,99999}+"|null))_*+(?:,(?!_*+\})|(?=\})))++\}_*+\z'
+).replace("_*", r"[ \t\r\n]*").replace("TEXTS", "|".join(TEXT_FIELDS))
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -75,83 +77,84 @@ def payload_text(value: Column) -> Column:
 
 
 def is_plain(value: Column) -> Column:
-    """Whether a payload looks like a flat object of event fields, and nothing follows it."""
-    return F.coalesce(payload_text(value).rlike(_PLAIN), F.lit(False))
+    """Whether a payload is a flat object of event fields with usual values, none of them twice."""
+    text = payload_text(value)
+    # Texts of a plain payload hold no quotes, so each name, and nothing else, ends in '":'.
+    names = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('":'), F.lit('"')))
+    found = [F.contains(text, F.lit(f'"{name}":')).cast("int") for name in PAYLOAD_FIELDS]
+    once = names == reduce(Column.__add__, found)
+    return F.coalesce(F.is_valid_utf8(value) & text.rlike(_PLAIN) & once, F.lit(False))
+
 
+def plain_event(value: Column) -> Column:
+    """The event fields of a plain payload as a struct."""
+    return F.from_json(payload_text(value), PAYLOAD_SCHEMA)
 
-def parse_payload(value: Column, plain: Column) -> Column:
+
+def parse_payload(value: Column) -> Column:
     """Strict JSON parse of a binary payload into a VARIANT; null when malformed.
 
     The parser stops after the first value, so text after a flat object is
-    looked for separately, unless it :func:`is_plain`; other values are invalid
-    anyway.
+    looked for separately; other values are invalid anyway.
     """
     text = payload_text(value)
-    # Hardly any payload has something after its first brace closes; only those need the pattern.
-    more = (F.instr(text, "}") < F.length(F.rtrim(text, F.lit(" \t\r\n")))) & text.rlike(_MORE_TEXT)
-    return F.when(F.is_valid_utf8(value) & (plain | ~more), F.try_parse_json(text))
+    return F.when(F.is_valid_utf8(value) & ~text.rlike(_MORE_TEXT), F.try_parse_json(text))
 
 
-def plain_fields(parsed: Column) -> Column:
-    """The event fields of a parsed plain payload as a struct; null if it was malformed."""
-    return F.try_variant_get(parsed, "$", _PLAIN_FIELDS)
+def _with(facts: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a struct that is computed once, however often it is read."""
+    return F.get(F.transform(F.array(facts), use), F.lit(0))
 
 
-def payload_facts(value: Column, parsed: Column) -> list[Column]:
-    """Per-row facts the checks and field bindings read, as named columns.
+def checked_payload(value: Column, parsed: Column) -> Column:
+    """``reason`` and ``event`` of any payload: a label of the first failed check or null, and the event fields.
 
-    Computing them in their own projection lets every later expression read
-    them once instead of re-walking the parsed payload.  ``parsed`` must be a
-    column holding :func:`parse_payload` of ``value``.
+    ``parsed`` is :func:`parse_payload` of ``value``.
     """
     keys = F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
     allowed = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
-    facts = [
-        F.schema_of_variant(parsed).alias("_root_kind"),
-        (F.size(F.array_except(keys, allowed)) > 0).alias("_unknown_key"),
-        F.trim(F.try_variant_get(parsed, "$.amount", "string"), F.lit(" \t\r\n")).alias("_amount_text"),
-        F.try_variant_get(parsed, "$.amount", "int").alias("_amount_number"),
-    ]
-    facts += [field_kind(parsed, name).alias(f"_kind_{name}") for name in PAYLOAD_FIELDS]
-    return facts
+    facts = F.struct(
+        value.alias("value"),
+        parsed.alias("parsed"),
+        F.schema_of_variant(parsed).alias("root_kind"),
+        (F.size(F.array_except(keys, allowed)) > 0).alias("unknown_key"),
+        F.trim(F.try_variant_get(parsed, "$.amount", "string"), F.lit(" \t\r\n")).alias("amount_text"),
+        F.try_variant_get(parsed, "$.amount", "int").alias("amount_number"),
+        *[field_kind(parsed, name).alias(name) for name in PAYLOAD_FIELDS],
+    )
+    return _with(facts, lambda f: F.struct(_invalid_reason(f).alias("reason"), _event(f).alias("event")))
 
 
-def _amount_binding() -> tuple[Column, Column, Column]:
+def _amount_binding(facts: Column) -> tuple[Column, Column, Column]:
     """(type_ok, empty, value) of ``amount`` from the payload facts."""
-    kind = F.col("_kind_amount")
-    text = F.col("_amount_text")
+    kind, text = facts["amount"], facts["amount_text"]
     as_int_text = text.rlike(_INT_TEXT)
     empty = (kind == "STRING") & ((text == "") | (text == "null"))
     significant = F.regexp_replace(text, "^-?0*", "")
     as_long = F.when(as_int_text & (F.length(significant) <= 10), text.cast("bigint"))
     from_text = F.when(as_long.between(_INT_MIN, _INT_MAX), as_long.cast("int"))
     type_ok = _absent(kind) | _is_number(kind) | ((kind == "STRING") & (empty | as_int_text))
-    value = F.when(kind == "STRING", from_text).when(_is_number(kind), F.col("_amount_number"))
+    value = F.when(kind == "STRING", from_text).when(_is_number(kind), facts["amount_number"])
     return type_ok, empty, value
 
 
-def invalid_reason(value: Column) -> Column:
-    """Null for a valid payload, else a short label of the first failed check.
-
-    Reads ``_plain``, ``_parsed`` and the columns of :func:`payload_facts`.
-    """
+def _invalid_reason(facts: Column) -> Column:
     text_ok = F.lit(True)
     for name in TEXT_FIELDS:
-        text_ok = text_ok & _text_ok(F.col(f"_kind_{name}"))
-    amount_type_ok, amount_empty, amount = _amount_binding()
+        text_ok = text_ok & _text_ok(facts[name])
+    amount_type_ok, amount_empty, amount = _amount_binding(facts)
     return (
-        F.when(F.col("_plain").isNotNull(), F.lit(None).cast("string"))
-        .when(value.isNull(), F.lit(REASON_NULL))
-        .when(~F.is_valid_utf8(value), F.lit(REASON_NOT_UTF8))
-        .when(F.col("_parsed").isNull(), F.lit(REASON_MALFORMED))
-        .when(~F.col("_root_kind").startswith("OBJECT<"), F.lit(REASON_NOT_OBJECT))
-        .when(F.col("_unknown_key"), F.lit(REASON_UNKNOWN_FIELD))
+        F.when(facts["value"].isNull(), F.lit(REASON_NULL))
+        .when(~F.is_valid_utf8(facts["value"]), F.lit(REASON_NOT_UTF8))
+        .when(facts["parsed"].isNull(), F.lit(REASON_MALFORMED))
+        .when(~facts["root_kind"].startswith("OBJECT<"), F.lit(REASON_NOT_OBJECT))
+        .when(facts["unknown_key"], F.lit(REASON_UNKNOWN_FIELD))
         .when(~text_ok | ~amount_type_ok, F.lit(REASON_WRONG_TYPE))
-        .when(amount.isNull() & ~_absent(F.col("_kind_amount")) & ~amount_empty, F.lit(REASON_AMOUNT_RANGE))
+        .when(amount.isNull() & ~_absent(facts["amount"]) & ~amount_empty, F.lit(REASON_AMOUNT_RANGE))
     )
 
 
-def _written_number(name: str) -> Column:
+def _written_number(facts: Column, name: str) -> Column:
     """The literal text of a top-level number field, as written in the payload.
 
     Inside a JSON string every quote is escaped, so ``"name"`` followed by a
@@ -159,25 +162,21 @@ def _written_number(name: str) -> Column:
     objects: the match is the field's own key and literal.
     """
     pattern = f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'
-    written = F.regexp_extract(payload_text(F.col("value")), pattern, 1)
+    written = F.regexp_extract(payload_text(facts["value"]), pattern, 1)
     # A name written with escapes isn't found; the parsed value then has to do.
-    return F.coalesce(F.nullif(written, F.lit("")), F.try_variant_get("_parsed", f"$.{name}", "string"))
+    return F.coalesce(F.nullif(written, F.lit("")), F.try_variant_get(facts["parsed"], f"$.{name}", "string"))
 
 
-def payload_fields() -> list[Column]:
-    """The six typed event fields, read from ``_plain`` or else from ``_parsed`` and the payload facts.
-
-    Text fields keep a JSON number as written (``1.50`` stays ``1.50``).
-    """
-    _, _, amount = _amount_binding()
+def _event(facts: Column) -> Column:
+    """The six typed event fields.  Text fields keep a JSON number as written (``1.50`` stays ``1.50``)."""
+    _, _, amount = _amount_binding(facts)
     cols = [
-        F.when(F.col("_plain").isNotNull(), F.col(f"_plain.{name}"))
-        .when(_is_number(F.col(f"_kind_{name}")), _written_number(name))
-        .otherwise(F.try_variant_get("_parsed", f"$.{name}", "string"))
+        F.when(_is_number(facts[name]), _written_number(facts, name))
+        .otherwise(F.try_variant_get(facts["parsed"], f"$.{name}", "string"))
         .alias(name)
         for name in TEXT_FIELDS
     ]
-    return cols + [F.when(F.col("_plain").isNotNull(), F.col("_plain.amount")).otherwise(amount).alias("amount")]
+    return F.struct(*cols, amount.alias("amount"))
 
 
 def encode_payload(*fields: Column) -> Column:

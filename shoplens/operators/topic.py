@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.codec import invalid_reason, is_plain, parse_payload, payload_facts, payload_fields, plain_fields
+from shoplens.functions.codec import checked_payload, is_plain, parse_payload, plain_event
 from shoplens.operators.changelog import latest_by_key
 from shoplens.operators.events import successful_orders_predicate
-from shoplens.sources.tables import EVENT_COLUMNS, EVENT_LOG_RECORD_KEY
+from shoplens.sources.tables import EVENT_COLUMNS, EVENT_LOG_RECORD_KEY, PAYLOAD_FIELDS
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 # Reader group of the metrics application in the offset log.
@@ -37,19 +37,18 @@ def event_source(topic: DataFrame) -> DataFrame:
 
 
 def label_payloads(records: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when the payload is valid) and the parsed payload facts.
+    """Add ``reason`` (null when the payload is valid) and ``_event``, the typed fields of a valid payload.
 
-    The payload is parsed once in its own projection; the checks and field
-    bindings read the resulting columns.  ``_parsed`` is only kept for payloads
-    that aren't plain, so the general checks cost nothing for all the others.
+    Each payload is read once.  ``_parsed`` is only kept for payloads that
+    aren't plain, and only these go through the general checks.
     """
-    shaped = records.withColumn("_is_plain", is_plain(F.col("value")))
-    parsed = shaped.withColumn("_parsed", parse_payload(F.col("value"), F.col("_is_plain"))).withColumns({
-        "_plain": F.when(F.col("_is_plain"), plain_fields(F.col("_parsed"))),
-        "_parsed": F.when(~F.col("_is_plain"), F.col("_parsed")),
-    })
-    facts = parsed.select("*", *payload_facts(F.col("value"), F.col("_parsed")))
-    return facts.withColumn("reason", invalid_reason(F.col("value")))
+    value, plain = F.col("value"), F.col("_is_plain")
+    parsed = records.withColumn("_is_plain", is_plain(value)).withColumn("_parsed", F.when(~plain, parse_payload(value)))
+    checked = parsed.withColumn("_checked", F.when(~plain, checked_payload(value, F.col("_parsed"))))
+    return checked.withColumns({
+        "reason": F.col("_checked.reason"),
+        "_event": F.when(plain, plain_event(value)).otherwise(F.col("_checked.event")),
+    }).drop("_checked")
 
 
 def fail_on_invalid(labelled: DataFrame) -> DataFrame:
@@ -95,9 +94,10 @@ def typed_events(labelled: DataFrame) -> DataFrame:
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
         F.col("timestamp").alias("ts"),
-        *payload_fields(),
+        F.col("_event"),
     ]
-    return _split(labelled, True, columns).select(*EVENT_COLUMNS)
+    events = _split(labelled, True, columns)
+    return events.select(*[F.col(f"_event.{c}" if c in PAYLOAD_FIELDS else c) for c in EVENT_COLUMNS])
 
 
 def decode_events(topic: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def quarantined(labelled: DataFrame) -> DataFrame:
 
     Plain payloads are valid, so nearly all records drop out before the general checks.
     """
-    return _split(labelled.where(F.col("_plain").isNull()), False, [F.col(c) for c in ENVELOPE_COLUMNS] + [F.col("reason")])
+    return _split(labelled.where(~F.col("_is_plain")), False, [F.col(c) for c in ENVELOPE_COLUMNS] + [F.col("reason")])
 
 
 def quarantine_bad_payloads(topic: DataFrame) -> DataFrame:
@@ -264,7 +264,7 @@ def value_counted_twice(offsets: DataFrame, topic: DataFrame, group_id: str = ME
     records = topic.select(*position, "offset", "value", F.shiftright("offset", OFFSET_BLOCK_BITS).alias("block"))
     reread = records.join(stretches, [*position, "block"]).where("offset >= start and offset < end")
     labelled = label_payloads(reread.select(*position, "offset", "value", "reads"))
-    event = F.when(F.col("reason").isNull(), F.struct(*payload_fields())).alias("event")
+    event = F.when(F.col("reason").isNull(), F.col("_event")).alias("event")
     events = labelled.select(*position, "offset", "reads", event).distinct().select(*position, "reads", "event.*")
     extra = F.when(successful_orders_predicate(), F.col("amount") * (F.col("reads") - 1))
     again = events.groupBy(*position).agg(F.count(F.lit(1)).alias("reread_records"), F.sum(extra).alias("extra_gmv"))
