@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shoplens.operators import topic as tp
 from shoplens.operators.events import PRODUCT_VIEW, successful_orders_predicate
 from shoplens.session import new_run_dir
 from shoplens.sources.tables import EVENT_COLUMNS
-from shoplens.streaming.live_tables import append_rows, current, finish, keep_current
+from shoplens.streaming.jobs import landed_events, run_landing
+from shoplens.streaming.live_tables import current, finish, keep_current
 from shoplens.streaming.sources import read_table_stream
 
 ADD, REMOVE = "addToCart", "removeFromCart"
@@ -29,10 +29,10 @@ _CARTS = f"user_id string, product_id string, latest struct<{_PLACE}, added: boo
 _PRICE = f"latest struct<{_PLACE}, amount: int>"
 
 
-def events_of_both(history: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Records of the landed history and valid ones of the topic; ``origin`` 0 comes first at equal times."""
+def events_of_both(history: DataFrame, live: DataFrame) -> DataFrame:
+    """Records of the landed history and typed ones of the topic; ``origin`` 0 comes first at equal times."""
     past = history.select(*EVENT_COLUMNS, F.lit(0).alias("origin"))
-    return past.unionByName(tp.typed_events(labelled).withColumn("origin", F.lit(1)))
+    return past.unionByName(live.withColumn("origin", F.lit(1)))
 
 
 def latest_record(*values: Column) -> Column:
@@ -99,18 +99,16 @@ def run_live_tables(
 ) -> None:
     """Bring the live ``tables`` under ``root`` up to date with the history and topic in ``tables_dir``.
 
-    Each entry makes a streaming aggregation of both tables' records and has a
-    folder and checkpoint of its own.  Running it again with the same ``root``
-    goes on where it stopped.  An invalid payload stops the job, or with
-    ``quarantine`` goes to ``root/quarantine``.
+    The topic is decoded once, into a table under ``root``.  Each entry makes a
+    streaming aggregation of both tables' records and has a folder and
+    checkpoint of its own.  Running it again with the same ``root`` goes on
+    where it stopped.  An invalid payload stops the job, or with ``quarantine``
+    goes to ``root/quarantine``.
     """
-    topic = tp.label_payloads(read_table_stream(spark, tables_dir, "event_log", max_files_per_trigger).select(*tp.ENVELOPE_COLUMNS))
+    run_landing(read_table_stream(spark, tables_dir, "event_log", max_files_per_trigger), root, quarantine)
     history = read_table_stream(spark, tables_dir, "shop_events", max_files_per_trigger)
-    events = events_of_both(history, topic if quarantine else tp.fail_on_invalid(topic))
-    queries = [keep_current(changes(events), f"{root}/{name}") for name, changes in tables.items()]
-    if quarantine:
-        queries.append(append_rows(tp.quarantined(topic), root, "quarantine"))
-    finish(*queries)
+    events = events_of_both(history, landed_events(spark, root, max_files_per_trigger))
+    finish(*[keep_current(changes(events), f"{root}/{name}") for name, changes in tables.items()])
 
 
 def run_open_carts(spark: SparkSession, tables_dir: str, root: str, **options) -> DataFrame:

@@ -73,6 +73,7 @@ def test_shuffled_arrival_over_several_batches_and_a_restart(spark, tiny_tables,
             some.repartition(3, F.rand(stop)).write.mode("append").parquet(f"{source}/{name}.parquet")
         found = run_open_carts(spark, source, root, quarantine=True, max_files_per_trigger=1)
     assert as_set(found) == replayed(spark, tiny_tables)[0]
+    assert spark.read.parquet(f"{root}/events").where("valid = 'true'").count() > 0  # decoded once, for all tables
     bad = spark.read.parquet(f"{root}/quarantine").select("topic", "partition", "offset").distinct().count()
     assert bad == topic_plans.quarantine_bad_payloads(spark, tiny_tables).count() > 0
 
