@@ -21,7 +21,6 @@ payloads.  Decoding stays on the JVM without Python UDFs.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,10 +41,15 @@ REASON_AMOUNT_RANGE = "amount out of range"
 # A flat object, then anything but white space.
 _MORE_TEXT = r'^\s*+\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\[\s\S])*+")*+\}\s*+\S'
 _INT_TEXT = r"^-?[0-9]+$"
+# Control characters are listed one by one, as Java looks up single characters in a table.  Bytes that
+# aren't UTF-8 turn into U+FFFD, so a text that holds one isn't plain.
+_PLAIN_TEXT = r'"[^"\\\uFFFD' + "".join(rf"\x{code:02X}" for code in range(0x20)) + ']*"'
+# An empty group after each name marks it as seen, and a name is only taken while its group is unset.
+_AMOUNT, *_TEXTS = (rf'{name}"(?!\{group})()' for group, name in enumerate(("amount", *TEXT_FIELDS), 1))
 # The shape of a plain payload; whatever has it is JSON.
 _PLAIN = (
-    r'^_*+\{(?:_*+"(?:amount":_*+(?:-?(?:0|[1-9][0-9]{0,8})|null)|(?:TEXTS)":_*+(?:"[^"\\\x00-\x1F]{0,99999}+"|null))_*+(?:,(?!_*+\})|(?=\})))++\}_*+\z'
-).replace("_*", r"[ \t\r\n]*").replace("TEXTS", "|".join(TEXT_FIELDS))
+    r'^_*\{(?:_*"(?:AMOUNT:_*(?:-?(?:0|[1-9][0-9]{0,8})|null)|(?:TEXTS):_*(?:TEXT|null))_*(?:,(?!_*+\})|(?=\})))++\}_*\z'
+).replace("_*", r"[ \t\r\n]*").replace("AMOUNT", _AMOUNT).replace("TEXTS", "|".join(_TEXTS)).replace("TEXT", _PLAIN_TEXT)
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -78,12 +82,7 @@ def payload_text(value: Column) -> Column:
 
 def is_plain(value: Column) -> Column:
     """Whether a payload is a flat object of event fields with usual values, none of them twice."""
-    text = payload_text(value)
-    # Texts of a plain payload hold no quotes, so each name, and nothing else, ends in '":'.
-    names = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('":'), F.lit('"')))
-    found = [F.contains(text, F.lit(f'"{name}":')).cast("int") for name in PAYLOAD_FIELDS]
-    once = names == reduce(Column.__add__, found)
-    return F.coalesce(F.is_valid_utf8(value) & text.rlike(_PLAIN) & once, F.lit(False))
+    return F.coalesce((F.octet_length(value) < 100_000) & payload_text(value).rlike(_PLAIN), F.lit(False))
 
 
 def plain_event(value: Column) -> Column:
