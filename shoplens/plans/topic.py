@@ -84,15 +84,17 @@ def resume_backlog_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gmv_history_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time merchandise value over the landed history plus the raw topic."""
+    """All-time merchandise value over the landed history plus the raw topic.
+
+    Copies are dropped last, from the few narrow rows of orders, so no task holds payloads.
+    """
     history = distinct_records(
         agg.qualifying_orders(read_shop_events(spark, tables_dir)).select(
             "src_partition", "src_offset", "event_name", "amount"
         )
     )
-    live = agg.qualifying_orders(decode_events(spark, tables_dir)).select(
-        "src_partition", "src_offset", "event_name", "amount"
-    )
+    decoded = tp.typed_events(tp.label_payloads(read_event_log(spark, tables_dir)))
+    live = distinct_records(agg.qualifying_orders(decoded).select("src_partition", "src_offset", "event_name", "amount"))
     both = history.unionByName(live)
     return both.groupBy("event_name").agg(F.sum(F.col("amount").cast("bigint")).alias("gmv"))
 
