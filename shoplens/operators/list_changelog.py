@@ -60,12 +60,15 @@ def _replay(n: int, records: pa.Table, standing: pa.Table) -> pa.Table:
     """The lists of one chunk from its records and the counts that users start with."""
     counts = {u: (-c, t) for u, c, t in zip(*(standing[k].to_pylist() for k in ("user_id", "events", "last_us")), strict=True)}
     order = sorted((*count, user) for user, count in counts.items())
-    steps, lists, rows = [], [], []
+    steps, rows, users, numbers, ends = [], [], [], [], [0]
 
     def publish(row: int, step: int) -> None:
         rows.append(row)
         steps.append(step)
-        lists.append([{"user_id": user, "count": -count} for count, _, user in order[:n]])
+        best = order[:n]
+        users.extend([user for _, _, user in best])
+        numbers.extend([-count for count, _, _ in best])
+        ends.append(len(users))
 
     records = records.sort_by([("ts_us", "ascending"), ("src_partition", "ascending"), ("src_offset", "ascending")])
     for row, (user, ts) in enumerate(zip(records["user_id"].to_pylist(), records["ts_us"].to_pylist(), strict=True)):
@@ -77,7 +80,9 @@ def _replay(n: int, records: pa.Table, standing: pa.Table) -> pa.Table:
         insort(order, (*counts[user], user))
         publish(row, 2)
     of = records.select(["period_us", "src_partition", "src_offset"]).take(pa.array(rows, pa.int64()))
-    return of.append_column("step", pa.array(steps, pa.int32())).append_column("users", pa.array(lists, pa.list_(_ENTRY)))
+    entries = pa.StructArray.from_arrays([pa.array(users, pa.string()), pa.array(numbers, pa.int64())], fields=list(_ENTRY))
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)
+    return of.append_column("step", pa.array(steps, pa.int32())).append_column("users", lists)
 
 
 def top_users_changelog(events: DataFrame, n: int = TOP_N, period: str = "1 day", chunk: int = CHUNK) -> DataFrame:
