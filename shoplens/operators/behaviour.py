@@ -19,17 +19,20 @@ VIEW_STRETCH = "1 minute"
 MONDAY_MICROS = 4 * duration_micros("1 day")  # 1970-01-05, the first Monday after the epoch
 
 
-def user_visits(records: DataFrame, silence: str = SILENCE) -> DataFrame:
+def user_visits(records: DataFrame, silence: str = SILENCE, copies: bool = False) -> DataFrame:
     """Each user's visits: records with no more than ``silence`` between one and the next.
 
-    ``records`` are typed events without copies.  Records in one epoch-aligned
-    stretch as long as ``silence`` always belong to one visit, so they are
-    summed up before a user's stretches are put in order.
+    Records in one epoch-aligned stretch as long as ``silence`` always belong to
+    one visit, so they are summed up before a user's stretches are put in order.
+    ``records`` are typed events.  With ``copies``, rows that are equal in every
+    column are one record; they are dropped after the shuffle that the sums need.
     """
     order = successful_orders_predicate()
+    records = records.where(F.col("user_id").isNotNull()).withColumn("stretch", window_start_micros("ts", silence))
+    if copies:
+        records = records.repartition("user_id", "stretch").distinct()
     stretches = (
-        records.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", window_start_micros("ts", silence).alias("stretch"))
+        records.groupBy("user_id", "stretch")
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),

@@ -107,9 +107,9 @@ def user_visits(spark: SparkSession, tables_dir: str, quarantine: bool = True) -
     Invalid payloads go to a quarantine table, or stop the job without ``quarantine``.
     """
     columns = ["src_partition", "src_offset", "ts", "user_id", "event_name", "order_status", "amount"]
-    history = distinct_records(read_shop_events(spark, tables_dir).select(*columns))
-    live = tp.typed_events(tp.checked(read_event_log(spark, tables_dir), _quarantine(spark) if quarantine else None))
-    return _written(visits_of(history.unionByName(live.select(*columns).distinct())), "user-visits")
+    history = read_shop_events(spark, tables_dir).select(F.lit("shop_events").alias("origin"), *columns)
+    live = _checked_events(spark, tables_dir, quarantine).select(F.lit("event_log"), *columns)
+    return _written(visits_of(history.union(live), copies=True), "user-visits")
 
 
 def erase_users_job(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:

@@ -54,6 +54,15 @@ def test_visits_equal_a_record_by_record_model(spark):
     assert sorted(got) == sorted(expected)
 
 
+def test_copies_count_once_in_visits(spark):
+    once = events(spark, [(0, "a", "order", "p", "success", 5), (0, "a", "order", "p", "success", 5), (31, "a", "login", None, None, None)])
+    got = behaviour.user_visits(once.union(once), copies=True)
+    assert sorted(got.collect()) == sorted(behaviour.user_visits(once).collect())
+    assert sorted((r.records, r.order_value) for r in got.collect()) == [(1, 0), (2, 10)]
+    plan = behaviour.user_visits(once.union(once), copies=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == plan.count("Exchange ") == 2  # the records, then their sums
+
+
 def test_next_views_count_users_once(spark):
     seen = [("a", 0, "p"), ("a", 0.1, "q"), ("a", 0.2, "p"), ("a", 20, "q"), ("a", 50.1, "r"), ("b", 3, "p"), ("b", 3, "r"), ("b", 4, "r"), ("c", 1, "p"), ("c", 9, "r")]
     rows = [(m, user, "productView", product, None, None) for user, m, product in seen] + [(0.05, "a", "search", "x", None, None)]
