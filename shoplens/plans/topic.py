@@ -114,11 +114,10 @@ def user_visits(spark: SparkSession, tables_dir: str, quarantine: bool = True) -
 
 def erase_users_job(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:
     """The events of history and topic without those that users' tombstones delete, written as a new table."""
-    topic = read_event_log(spark, tables_dir)
-    live = tp.typed_events(tp.checked(topic, _quarantine(spark) if quarantine else None)).distinct()
+    live = _checked_events(spark, tables_dir, quarantine).distinct()
     history = distinct_records(read_shop_events(spark, tables_dir)).select(*live.columns)
     both = history.select(F.lit("shop_events").alias("origin"), "*").union(live.select(F.lit("event_log"), "*"))
-    return _written(tp.without_erased_users(both, topic), "events-after-erasure")
+    return _written(tp.without_erased_users(both, read_event_log(spark, tables_dir)), "events-after-erasure")
 
 
 def _checked_events(spark: SparkSession, tables_dir: str, quarantine: bool) -> DataFrame:

@@ -32,6 +32,22 @@ def test_jobs_stop_unless_they_quarantine(spark, tiny_tables, job):
         job(spark, tiny_tables, quarantine=False)
 
 
+@pytest.mark.parametrize("job", [topic.user_visits, topic.erase_users_job, topic.metric_corrections_job])
+def test_jobs_decode_the_topic_once(spark, tiny_tables, job, monkeypatch):
+    """Both the quarantine and the events come from one table of decoded records."""
+    decoded, folders = [], []
+    label, new_dir = tp.label_payloads, topic.new_run_dir
+    monkeypatch.setattr(tp, "quarantined", None)  # would decode on its own
+    monkeypatch.setattr(tp, "label_payloads", lambda records: decoded.append(1) or label(records))
+    monkeypatch.setattr(topic, "new_run_dir", lambda *a: folders.append(new_dir(*a)) or folders[-1])
+    assert job(spark, tiny_tables).count() > 0
+    assert decoded == [1]
+    bad = spark.read.parquet(next(f for f in folders if "/quarantine-" in f) + "/records")
+    monkeypatch.undo()
+    expected = topic.quarantine_bad_payloads(spark, tiny_tables)
+    assert bad.columns == expected.columns and sorted(map(str, bad.collect())) == sorted(map(str, expected.collect()))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_erasure_equals_a_plain_loop(spark, scale):
     tables, until = data_dir(scale), {}
